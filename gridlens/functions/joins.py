@@ -1,0 +1,20 @@
+"""Join helpers for small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows we are willing to ship to every executor (a few columns each).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check is a bounded count (it stops after ``max_rows + 1`` rows); a
+    larger table keeps a shuffle join, and adaptive execution may still pick a
+    broadcast from runtime sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
