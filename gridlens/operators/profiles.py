@@ -72,7 +72,7 @@ def report_series(graph: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return long.join(last, DAY_KEYS).select(
         *DAY_KEYS, "time", "label", F.lit("kW").alias("unit"), "value", "last_update",
         F.date_format(F.from_utc_timestamp("time", tz), "HH:mm").alias("time_text"),
-        F.format_string("%.2f", "value").alias("value_text"))
+        F.format_string("%.2f", F.round("value", 2)).alias("value_text"))
 
 
 def smoothed_profile(meter: DataFrame, pv: DataFrame, bins: int = 10, step_seconds: int = 60,
