@@ -76,11 +76,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream with its declared schema."""
+    """Read one table as a file stream with its declared schema.
+
+    A table stored as a folder of files streams that folder; a table stored
+    as one file streams its parent folder filtered to that file name.
+    """
+    path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
 
 
 def pv_time(df: DataFrame | None = None) -> Column:
