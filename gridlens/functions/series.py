@@ -7,6 +7,11 @@ small per-chunk summaries carry the values that cross chunk edges (the
 previous row, the last and next non-null value, row-number offsets) from
 neighbouring chunks. Results equal the whole-site window.
 
+Each helper windows first and then summarises the windowed frame: that frame
+is already partitioned by (keys, chunk), so the summary needs no shuffle of
+its own, and both uses of the frame read the same shuffle output. Only the
+summaries (one row per site and chunk) move again.
+
 The order within a site is (time, seq); the chunk is a non-decreasing
 function of time, so ordering by (chunk, time, seq) is the same order.
 """
@@ -41,28 +46,36 @@ def chunk_window(keys: list[str], order: list[Column]) -> Window:
     return Window.partitionBy(*keys, CHUNK).orderBy(*order)
 
 
-def _summary_window(keys: list[str]) -> Window:
+def _site_window(keys: list[str]) -> Window:
     return Window.partitionBy(*keys).orderBy(CHUNK)
 
 
+def _earlier_chunks(keys: list[str]) -> Window:
+    return _site_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _later_chunks(keys: list[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_carry(windowed: DataFrame, keys: list[str], summary: DataFrame) -> DataFrame:
+    return windowed.join(summary, [*keys, CHUNK], "left")
+
+
 def previous_values(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
                     prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<v>`` (the previous row's value in site order) for each value.
 
-    ``df`` must carry the chunk column (see :func:`distinct_in_chunks`). The
-    first row of a chunk takes the last row of the nearest earlier chunk; the
-    site's first row gets nulls and ``_has_prev`` false.
+    ``df`` must carry the chunk column. The first row of a chunk takes the
+    last row of the nearest earlier chunk; the site's first row gets nulls and
+    ``_has_prev`` false.
     """
     w = chunk_window(keys, order)
-    order_struct = F.struct(*order)
-    summary = (df.groupBy(*keys, CHUNK)
-               .agg(F.max_by(F.struct(*values), order_struct).alias("_last"))
-               .withColumn("_carry", F.lag("_last").over(_summary_window(keys)))
-               .select(*keys, CHUNK, "_carry"))
-    first_in_chunk = F.row_number().over(w) == 1
-    out = df.withColumn("_first_in_chunk", first_in_chunk)
-    out = out.withColumns({f"_lag_{v}": F.lag(v).over(w) for v in values})
-    out = out.join(summary, [*keys, CHUNK], "left")
+    windowed = df.withColumn("_first_in_chunk", F.row_number().over(w) == 1).withColumns(
+        {f"_lag_{v}": F.lag(v).over(w) for v in values})
+    summary = (windowed.groupBy(*keys, CHUNK).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+               .select(*keys, CHUNK, F.lag("_last").over(_site_window(keys)).alias("_carry")))
+    out = _with_carry(windowed, keys, summary)
     cols = {f"{prefix}{v}": F.when(F.col("_first_in_chunk"), F.col(f"_carry.{v}")).otherwise(F.col(f"_lag_{v}"))
             for v in values}
     cols["_has_prev"] = ~F.col("_first_in_chunk") | F.col("_carry").isNotNull()
@@ -72,19 +85,42 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column], values:
 def global_row_numbers(df: DataFrame, keys: list[str], order: list[Column],
                        name: str = "_rn", total: str | None = None) -> DataFrame:
     """Number rows 1..n per site in order, across chunks; optionally add the site total n."""
-    w = chunk_window(keys, order)
-    sw = _summary_window(keys)
-    counts = df.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    keep = [*keys, CHUNK, "_offset"]
-    if total:
-        counts = counts.withColumn(total, F.sum("_n").over(Window.partitionBy(*keys)))
-        keep.append(total)
-    out = df.withColumn("_local_rn", F.row_number().over(w)).join(counts.select(*keep), [*keys, CHUNK], "left")
+    windowed = df.withColumn("_local_rn", F.row_number().over(chunk_window(keys, order)))
+    counts = windowed.groupBy(*keys, CHUNK).agg(F.max("_local_rn").alias("_n"))
+    summary = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(_earlier_chunks(keys)), F.lit(0)).alias("_offset"),
+                            *([F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []))
+    out = _with_carry(windowed, keys, summary)
     return out.withColumn(name, F.col("_local_rn") + F.col("_offset")).drop("_local_rn", "_offset")
 
 
+def running_totals(df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str]) -> DataFrame:
+    """Inclusive running sums per site in order, across chunks: {value column: output name}."""
+    w = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    windowed = df.withColumns({f"_local_{out}": F.sum(v).over(w) for v, out in values.items()})
+    sums = windowed.groupBy(*keys, CHUNK).agg(*[F.sum(v).alias(f"_s_{out}") for v, out in values.items()])
+    summary = sums.select(*keys, CHUNK, *[F.coalesce(F.sum(f"_s_{out}").over(_earlier_chunks(keys)),
+                                                     F.lit(0).cast(sums.schema[f"_s_{out}"].dataType)).alias(f"_base_{out}")
+                                          for out in values.values()])
+    out_df = _with_carry(windowed, keys, summary)
+    return out_df.withColumns({out: F.col(f"_local_{out}") + F.col(f"_base_{out}") for out in values.values()}).drop(
+        *[f"_local_{out}" for out in values.values()], *[f"_base_{out}" for out in values.values()])
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` per site in order (inclusive), across chunks."""
+    return running_totals(df, keys, order, {value: name})
+
+
+def running_max_before(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Maximum of ``value`` over all earlier rows of the site in order (exclusive), across chunks."""
+    w = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    windowed = df.withColumn("_local", F.max(value).over(w))
+    maxes = windowed.groupBy(*keys, CHUNK).agg(F.max(value).alias("_m"))
+    summary = maxes.select(*keys, CHUNK, F.max("_m").over(_earlier_chunks(keys)).alias("_base"))
+    out = _with_carry(windowed, keys, summary)
+    return out.withColumn(name, F.greatest("_local", "_base")).drop("_local", "_base")
+
+
 def fill_linear(df: DataFrame, keys: list[str], order: list[Column], axis: str, values: list[str],
                 leading: str = "null", trailing: str = "last", across_chunks: bool = True) -> DataFrame:
     """Fill nulls of each value linearly along ``axis`` between non-null neighbours.
@@ -104,34 +140,24 @@ def fill_linear(df: DataFrame, keys: list[str], order: list[Column], axis: str,
     def point(v: str) -> Column:
         return F.when(F.col(v).isNotNull(), F.struct(x.alias("x"), F.col(v).alias("v")))
 
-    out = df
+    new = {}
+    for v in values:
+        new[f"_b_{v}"] = F.last(point(v), ignorenulls=True).over(up)
+        new[f"_a_{v}"] = F.last(point(v), ignorenulls=True).over(down)
+    out = df.withColumns(new)
     if across_chunks:
-        sw = _summary_window(keys)
-        order_struct = F.struct(*order)
         aggs = []
         for v in values:
-            aggs.append(F.max_by(point(v), F.when(F.col(v).isNotNull(), order_struct)).alias(f"_cl_{v}"))
-            aggs.append(F.min_by(point(v), F.when(F.col(v).isNotNull(), order_struct)).alias(f"_cf_{v}"))
-        summary = df.groupBy(*keys, CHUNK).agg(*aggs)
-        carries = {}
-        for v in values:
-            carries[f"_in_{v}"] = F.last(f"_cl_{v}", ignorenulls=True).over(
-                sw.rowsBetween(Window.unboundedPreceding, -1))
-            carries[f"_out_{v}"] = F.last(f"_cf_{v}", ignorenulls=True).over(
-                Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1))
-        summary = summary.withColumns(carries).select(
-            *keys, CHUNK, *[c for v in values for c in (f"_in_{v}", f"_out_{v}")])
-        out = out.join(summary, [*keys, CHUNK], "left")
-    new = {}
-    for v in values:
-        before = F.last(point(v), ignorenulls=True).over(up)
-        after = F.last(point(v), ignorenulls=True).over(down)
-        if across_chunks:
-            before = F.coalesce(before, F.col(f"_in_{v}"))
-            after = F.coalesce(after, F.col(f"_out_{v}"))
-        new[f"_b_{v}"] = before
-        new[f"_a_{v}"] = after
-    out = out.withColumns(new)
+            aggs.append(F.max_by(f"_b_{v}", F.struct(*order)).alias(f"_cl_{v}"))
+            aggs.append(F.min_by(f"_a_{v}", F.struct(*order)).alias(f"_cf_{v}"))
+        summary = out.groupBy(*keys, CHUNK).agg(*aggs)
+        summary = summary.select(*keys, CHUNK, *[
+            c for v in values for c in (
+                F.last(f"_cl_{v}", ignorenulls=True).over(_earlier_chunks(keys)).alias(f"_in_{v}"),
+                F.last(f"_cf_{v}", ignorenulls=True).over(_later_chunks(keys)).alias(f"_out_{v}"))])
+        out = _with_carry(out, keys, summary).withColumns(
+            {**{f"_b_{v}": F.coalesce(f"_b_{v}", f"_in_{v}") for v in values},
+             **{f"_a_{v}": F.coalesce(f"_a_{v}", f"_out_{v}") for v in values}})
     filled = {}
     for v in values:
         b, a = F.col(f"_b_{v}"), F.col(f"_a_{v}")
@@ -150,36 +176,15 @@ def fill_linear(df: DataFrame, keys: list[str], order: list[Column], axis: str,
     return out.withColumns(filled).drop(*drop)
 
 
-def running_total(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
-    """Running sum of ``value`` per site in order (inclusive), across chunks."""
-    w = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = df.groupBy(*keys, CHUNK).agg(F.sum(value).alias("_s"))
-    sums = sums.withColumn("_base", F.coalesce(
-        F.sum("_s").over(_summary_window(keys).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = df.withColumn("_local", F.sum(value).over(w)).join(sums.select(*keys, CHUNK, "_base"), [*keys, CHUNK], "left")
-    return out.withColumn(name, F.col("_local") + F.col("_base")).drop("_local", "_base")
-
-
-def running_max_before(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
-    """Maximum of ``value`` over all earlier rows of the site in order (exclusive), across chunks."""
-    w = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    maxes = df.groupBy(*keys, CHUNK).agg(F.max(value).alias("_m"))
-    maxes = maxes.withColumn("_base", F.max("_m").over(
-        _summary_window(keys).rowsBetween(Window.unboundedPreceding, -1)))
-    out = df.withColumn("_local", F.max(value).over(w)).join(maxes.select(*keys, CHUNK, "_base"), [*keys, CHUNK], "left")
-    return out.withColumn(name, F.greatest("_local", "_base")).drop("_local", "_base")
-
-
 def fill_backward(df: DataFrame, keys: list[str], order: list[Column], values: list[str]) -> DataFrame:
     """Replace each null by the next non-null value of the site in order, across chunks."""
     down = Window.partitionBy(*keys, CHUNK).orderBy(*[o.desc() for o in order]).rowsBetween(
         Window.unboundedPreceding, 0)
-    order_struct = F.struct(*order)
-    firsts = df.groupBy(*keys, CHUNK).agg(
-        *[F.min_by(v, F.when(F.col(v).isNotNull(), order_struct)).alias(f"_f_{v}") for v in values])
-    later = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = firsts.select(*keys, CHUNK, *[F.last(f"_f_{v}", ignorenulls=True).over(later).alias(f"_n_{v}")
-                                          for v in values])
-    out = df.join(firsts, [*keys, CHUNK], "left")
-    out = out.withColumns({v: F.coalesce(F.last(v, ignorenulls=True).over(down), F.col(f"_n_{v}")) for v in values})
-    return out.drop(*[f"_n_{v}" for v in values])
+    windowed = df.withColumns({f"_next_{v}": F.last(v, ignorenulls=True).over(down) for v in values})
+    firsts = windowed.groupBy(*keys, CHUNK).agg(
+        *[F.min_by(f"_next_{v}", F.struct(*order)).alias(f"_f_{v}") for v in values])
+    summary = firsts.select(*keys, CHUNK, *[F.last(f"_f_{v}", ignorenulls=True).over(_later_chunks(keys)).alias(f"_n_{v}")
+                                           for v in values])
+    out = _with_carry(windowed, keys, summary)
+    out = out.withColumns({v: F.coalesce(f"_next_{v}", f"_n_{v}") for v in values})
+    return out.drop(*[f"_n_{v}" for v in values], *[f"_next_{v}" for v in values])
