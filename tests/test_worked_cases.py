@@ -193,3 +193,18 @@ def test_controller_manual_modes(spark):
         sites = spark.createDataFrame([(1, None, None, None, None, None, mode)],
                                       "site_id long, upper_w double, deadband_w double, charger_w double, dwell_s int, mean_s int, charge_mode string")
         assert C.charge_decisions(meter_rows(spark, rows), sites).first().charging is expected
+
+
+def test_time_range_is_closed_and_bounds_optional(spark):
+    from gridlens.operators.align import time_range
+    df = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "x long")
+    assert [r.x for r in time_range(df, "x", 2, 3).orderBy("x").collect()] == [2, 3]
+    assert [r.x for r in time_range(df, "x", None, 2).orderBy("x").collect()] == [1, 2]
+
+
+def test_align_series_suffixes_clashes(spark):
+    from gridlens.operators.align import align_series
+    a = spark.createDataFrame([(1, 10, 1.0), (1, 20, 2.0)], "site_id long, t long, v double")
+    b = spark.createDataFrame([(1, 20, 5.0), (1, 30, 6.0)], "site_id long, t long, v double")
+    got = {r.t: (r.v_1, r.v_2) for r in align_series([a, b], ["site_id"], "t").collect()}
+    assert got == {10: (1.0, None), 20: (2.0, 5.0), 30: (None, 6.0)}
