@@ -208,3 +208,15 @@ def test_align_series_suffixes_clashes(spark):
     b = spark.createDataFrame([(1, 20, 5.0), (1, 30, 6.0)], "site_id long, t long, v double")
     got = {r.t: (r.v_1, r.v_2) for r in align_series([a, b], ["site_id"], "t").collect()}
     assert got == {10: (1.0, None), 20: (2.0, 5.0), 30: (None, 6.0)}
+
+
+def test_controller_state_crosses_midnight(spark):
+    # A switch at 23:59:50 UTC with a 600 s dwell blocks the switch-off conditions just after midnight.
+    day2 = datetime(2024, 1, 11, 0, 0, tzinfo=UTC)
+    plan = [(-10, 0.9), (5, -1.0), (300, -1.0), (700, -1.0)]
+    rows = [(i + 1, 1, day2 + timedelta(seconds=s), {"actual_elec_used": max(-x, 0.0), "actual_elec_returned": max(x, 0.0)})
+            for i, (s, x) in enumerate(plan)]
+    sites = spark.createDataFrame([(1, None, None, None, 600, 0, None)],
+                                  "site_id long, upper_w double, deadband_w double, charger_w double, dwell_s int, mean_s int, charge_mode string")
+    got = C.charge_decisions(meter_rows(spark, rows), sites).orderBy("time").collect()
+    assert [r.charging for r in got] == [True, True, True, False]
