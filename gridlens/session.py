@@ -33,16 +33,20 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, stream state, sinks and staged tables.
 
-    Streaming checkpoints, sinks and staged tables live below it, so every
-    executor and a restarted driver see them. Raises when it is not set.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``), so every executor and a restarted
+    driver see it. When the session names none, a folder below the session's
+    warehouse directory (the shared storage the session already uses for
+    tables) is registered as the checkpoint folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_gridlens_checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
