@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import bisect
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.functions import series as S
 from gridlens.functions.timefn import (BLOCK_MINUTES, BLOCK_ORIGIN, LOCAL_TZ, MICROS_PER_MINUTE,
@@ -168,50 +170,104 @@ def late_arrivals(meter: DataFrame, origin: datetime = BLOCK_ORIGIN, minutes: in
         F.count(F.lit(1)).alias("n_rows"), F.sum(late.cast("long")).alias("late_rows"))
 
 
-def _greedy_fold(resolution_us: int, columns: list[str]):
-    """Fold partitions sorted by (site, island, seq), keeping rows greedily.
+_FOLD_SCHEMA = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("_seg", T.LongType()),
+                             T.StructField("seq", T.LongType()), T.StructField("_kept", T.BooleanType())])
 
-    Only the kept device times of the current island are held; they are
-    pairwise more than the resolution apart, so the set is bounded by the
-    island's span divided by the resolution.
+
+def _fold_segments(resolution_us: int):
+    """Greedy keep/drop over partitions sorted by (site, segment, seq).
+
+    Each segment starts from the neighbours' kept rows near its edges
+    (``_ext``: (seq, time) pairs), which join the kept set once the fold
+    reaches their arrival position. Only the current segment's kept times are
+    held; they are pairwise more than the resolution apart.
     """
     def fold(batches):
-        current = None
-        kept: list[int] = []
+        current, kept, ext, pos = None, [], [], 0
         for pdf in batches:
-            keep = []
-            for site, island, t in zip(pdf["site_id"].to_numpy(), pdf["_island"].to_numpy(), pdf["_us"].to_numpy()):
-                if (site, island) != current:
-                    current, kept = (site, island), []
+            flags = []
+            for site, seg, seq, t, e in zip(pdf["site_id"].to_numpy(), pdf["_seg"].to_numpy(), pdf["seq"].to_numpy(),
+                                            pdf["_us"].to_numpy(), pdf["_ext"]):
+                if (site, seg) != current:
+                    current, kept, pos = (site, seg), [], 0
+                    ext = sorted((int(x["seq"]), int(x["t"])) for x in (e if e is not None else []))
+                while pos < len(ext) and ext[pos][0] < seq:
+                    bisect.insort(kept, ext[pos][1])
+                    pos += 1
                 i = bisect.bisect_left(kept, t - resolution_us)
                 if i < len(kept) and kept[i] <= t + resolution_us:
-                    keep.append(False)
+                    flags.append(False)
                     continue
                 bisect.insort(kept, int(t))
-                keep.append(True)
-            yield pdf.loc[keep, columns]
+                flags.append(True)
+            yield pd.DataFrame({"site_id": pdf["site_id"], "_seg": pdf["_seg"], "seq": pdf["seq"], "_kept": flags})
     return fold
 
 
-def dedup_tolerance(meter: DataFrame, resolution_seconds: float = 5.0) -> DataFrame:
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    from gridlens.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def dedup_tolerance(meter: DataFrame, resolution_seconds: float = 5.0, segment_seconds: int = 86_400,
+                    stats: dict | None = None) -> DataFrame:
     """Greedy de-duplication in arrival order within a time resolution (inclusive).
 
     A reading is dropped when an already kept reading of its site lies within
-    the resolution. Readings split into islands where consecutive device
-    times (in time order) are more than the resolution apart; islands cannot
-    affect each other. Each partition then streams its islands in arrival
-    order through one pandas fold, so no island is gathered as a group.
+    the resolution. Each site's readings are cut into time segments (at least
+    the resolution wide), so a reading can only meet readings of its own and
+    the two neighbouring segments. Segments are folded in parallel in arrival
+    order; then each segment receives the neighbours' kept readings that lie
+    within the resolution of its edges (at most one per edge, as kept readings
+    are more than the resolution apart) and is folded again if they changed,
+    until nothing changes. The greedy rule has a unique solution (by induction
+    on arrival order) and every fixpoint satisfies it, so the result is exact;
+    no segment or island is ever gathered in one place.
     """
     res = int(round(resolution_seconds * MICROS_PER_SECOND))
-    d = S.distinct_in_chunks(meter, SITE, "device_time").withColumn("_us", micros("device_time"))
-    p = S.previous_values(d, SITE, by_time(), ["_us"])
-    starts = p.withColumn("_start", F.when(~F.col("_has_prev") | (F.col("_us") - F.col("prev__us") > res), 1)
-                          .otherwise(0))
-    islands = S.running_total(starts, SITE, by_time(), "_start", "_island")
-    ordered = (islands.select(*METER_COLUMNS, "_island", "_us")
-               .repartition("site_id", "_island").sortWithinPartitions("site_id", "_island", "seq"))
-    schema = meter.select(*METER_COLUMNS).schema
-    return ordered.mapInPandas(_greedy_fold(res, METER_COLUMNS), schema)
+    width = max(int(segment_seconds) * MICROS_PER_SECOND, res + 1)
+    d = meter.dropDuplicates(["site_id", "seq"]).withColumn("_us", micros("device_time"))
+    d = _written(d.withColumn("_seg", F.floor(F.col("_us") / F.lit(width)).cast("long")), "dedup-rows")
+    start = F.col("_seg") * F.lit(width)
+    # Readings that can meet a reading of the previous or the next segment.
+    edges = d.select("site_id", "seq", "_us", "_seg", F.explode(F.array(
+        F.when(F.col("_us") < start + F.lit(res), F.col("_seg") - 1),
+        F.when(F.col("_us") + F.lit(res) >= start + F.lit(width), F.col("_seg") + 1))).alias("_to")).where(
+        F.col("_to").isNotNull())
+    edges = _written(edges, "dedup-edges")
+    ext_type = "array<struct<seq: bigint, t: bigint>>"
+    keys = d.select("site_id", "_seg").distinct()
+    inputs = keys.select("site_id", "_seg", F.lit(None).cast(ext_type).alias("_ext"))
+
+    def fold(segments: DataFrame) -> DataFrame:
+        rows = d.join(segments, ["site_id", "_seg"]).select("site_id", "_seg", "seq", "_us", "_ext")
+        ordered = rows.repartition("site_id", "_seg").sortWithinPartitions("site_id", "_seg", "seq")
+        return ordered.mapInPandas(_fold_segments(res), _FOLD_SCHEMA)
+
+    rounds = [_written(fold(inputs).withColumn("_round", F.lit(0)), "dedup-round")]
+    while True:
+        status = reduce(DataFrame.unionByName, rounds).join(edges.select("site_id", "seq").distinct(), ["site_id", "seq"],
+                                                            "left_semi")
+        latest = status.groupBy("site_id", "seq").agg(F.max_by("_kept", "_round").alias("_kept"))
+        kept_edges = edges.join(latest.where("_kept"), ["site_id", "seq"])
+        proposed = kept_edges.groupBy("site_id", F.col("_to").alias("_seg")).agg(
+            F.sort_array(F.collect_list(F.struct("seq", F.col("_us").alias("t")))).alias("_ext"))
+        proposed = keys.join(proposed, ["site_id", "_seg"], "left")
+        used = inputs.select("site_id", "_seg", F.col("_ext").alias("_used"))
+        changed = _written(proposed.join(used, ["site_id", "_seg"]).where(~F.col("_ext").eqNullSafe(F.col("_used")))
+                           .select("site_id", "_seg", "_ext"), "dedup-changed")
+        if changed.isEmpty():
+            break
+        rounds.append(_written(fold(changed).withColumn("_round", F.lit(len(rounds))), "dedup-round"))
+        inputs = _written(proposed, "dedup-inputs")
+    if stats is not None:
+        stats["rounds"] = len(rounds)
+    everything = reduce(DataFrame.unionByName, rounds)
+    final = everything.groupBy("site_id", "_seg", "seq").agg(F.max_by("_kept", "_round").alias("_kept"))
+    return d.join(final.where("_kept"), ["site_id", "_seg", "seq"], "left_semi").select(*METER_COLUMNS)
 
 
 def reduce_polls(meter: DataFrame, mode: str = "mean") -> DataFrame:
