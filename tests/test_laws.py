@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -148,8 +149,11 @@ def test_append_checked_rejects_leave_target(spark, tmp_path):
     assert spark.read.parquet(path).count() == before
 
 
-def test_dedup_tolerance_matches_brute_force(spark):
-    got = sorted(r.seq for r in series.dedup_tolerance(spark, data_dir("odd")).select("seq").collect())
+@pytest.mark.parametrize("segment_seconds", [60, 86_400])
+def test_dedup_tolerance_matches_brute_force(spark, segment_seconds):
+    from gridlens.operators.sequences import dedup_tolerance
+    meter = read_table(spark, data_dir("odd"), "meter_readings")
+    got = sorted(r.seq for r in dedup_tolerance(meter, 5.0, segment_seconds).select("seq").collect())
     m = pd.read_parquet(f"{data_dir('odd')}/meter_readings.parquet").drop_duplicates("seq").sort_values("seq")
     us = m.device_time.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]").astype("int64")
     kept_by_site, want = {}, []
