@@ -47,7 +47,8 @@ def document_export(spark: SparkSession, base_dir: str) -> DataFrame:
     (meter,) = tables(spark, base_dir, "meter_readings")
     out = new_work_dir(spark, "documents")
     L.write_documents(L.document_export(meter), out)
-    return spark.read.text(out).select("site_id", F.get_json_object("value", "$.seq").cast("long").alias("seq"),
+    return spark.read.text(out).select(F.col("site_id").cast("long"),
+                                       F.get_json_object("value", "$.seq").cast("long").alias("seq"),
                                        F.col("value").alias("doc"))
 
 

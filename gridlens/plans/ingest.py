@@ -58,19 +58,23 @@ def _run_and_read(spark: SparkSession, base_dir: str, kind: str, output: str, co
     return spark.read.parquet(f"{work}/out/{output}").select(*columns)
 
 
+def _key_first(columns: list[str]) -> list[str]:
+    return ["site_id", "seq", *[c for c in columns if c not in ("site_id", "seq")]]
+
+
 def meter_logging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed meter rows decoded from the raw telegram stream."""
-    return _run_and_read(spark, base_dir, "meter", "meter", METER_COLUMNS)
+    return _run_and_read(spark, base_dir, "meter", "meter", _key_first(METER_COLUMNS))
 
 
 def fronius_logging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed PV rows from the Fronius response stream."""
-    return _run_and_read(spark, base_dir, "fronius", "pv", PV_COLUMNS)
+    return _run_and_read(spark, base_dir, "fronius", "pv", _key_first(PV_COLUMNS))
 
 
 def sma_logging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed PV rows from the SMA response stream."""
-    return _run_and_read(spark, base_dir, "sma", "pv", PV_COLUMNS)
+    return _run_and_read(spark, base_dir, "sma", "pv", _key_first(PV_COLUMNS))
 
 
 def weather_logging(spark: SparkSession, base_dir: str) -> DataFrame:
