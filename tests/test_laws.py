@@ -201,3 +201,22 @@ def test_solar_forecast_beats_mean_on_held_out_hours(spark):
     model_err = ((test.predicted_wh - test.pv_wh) ** 2).mean()
     mean_err = ((train_mean - test.pv_wh) ** 2).mean()
     assert len(test) > 5 and model_err < mean_err
+
+
+def test_feed_messages_match_pandas(spark):
+    base = data_dir("odd")
+    msgs = ST.feed_messages(read_table(spark, base, "meter_readings"), METER_MEASURES).toPandas()
+    m = pd.read_parquet(f"{base}/meter_readings.parquet").drop_duplicates("seq")
+    m["hour"] = m.system_time.dt.tz_convert("UTC").dt.floor("h").dt.tz_localize(None)
+    assert len(msgs) == m.groupby(["site_id", "hour"]).ngroups
+    got = {(r.site_id, pd.Timestamp(r.hour)): r for r in msgs.itertuples()}
+    for (site, hour), g in m.groupby(["site_id", "hour"]):
+        r = got[(site, hour)]
+        assert r.topic == f"meter/{site}" and r.n_rows == len(g)
+        payload = json.loads(r.payload)
+        g = g.sort_values(["device_time", "seq"])
+        ms = (g.device_time.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]").astype("int64") // 1000)
+        assert [p["time"] for p in payload] == ms.tolist()
+        for col in METER_MEASURES:
+            want = [None if pd.isna(v) else float(v) for v in g[col]]
+            assert [p[col] for p in payload] == want
