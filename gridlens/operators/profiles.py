@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlens.functions import series as S
 from gridlens.functions.timefn import (DAY_LEAD_MINUTES, LOCAL_TZ, MICROS_PER_HOUR, MICROS_PER_SECOND, day_slices,
                                        local_date, micros)
-from gridlens.operators.measures import GAS_KWH_PER_M3, power_balance
+from gridlens.operators.measures import GAS_KWH_PER_M3, power_balance, select_measures
 from gridlens.sources.tables import pv_time
 
 GRAPH_METER = ["actual_elec_used", "actual_elec_returned", "elec_used_t1", "elec_used_t2", "elec_returned_t1",
@@ -90,7 +90,7 @@ def smoothed_profile(meter: DataFrame, pv: DataFrame, bins: int = 10, step_secon
     span = (meter.groupBy("site_id", local_date("device_time", tz).alias("day"))
             .agg(F.min("device_time").alias("_lo"), F.max("device_time").alias("_hi")))
     a = a.join(span, DAY_KEYS).where((F.col("time") > F.col("_lo")) & (F.col("time") < F.col("_hi")))
-    a = S.with_chunk(a.drop("_lo", "_hi"), "time", MICROS_PER_HOUR)
+    a = S.with_chunk(select_measures(a, [*DAY_KEYS, "time"], used), "time", MICROS_PER_HOUR)
     r = S.global_row_numbers(a, DAY_KEYS, [F.col("time")], "_rn")
     f = S.fill_linear(r, DAY_KEYS, [F.col("time")], "_rn", used, leading="null", trailing="last")
     f = S.fill_backward(f, DAY_KEYS, [F.col("time")], used)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.timefn import (BLOCK_MINUTES, BLOCK_ORIGIN, MICROS_PER_MINUTE, block_index, block_start,
-                                       closed_blocks, epoch_micros, last_block_before)
+                                       closed_blocks, last_block_before)
 
 K = "_k"
 
@@ -138,6 +138,6 @@ def append_new_blocks(new_rows: DataFrame, target_path: str) -> int:
 
 def history_window(rows: DataFrame, as_of: datetime, days: int = 365) -> DataFrame:
     """Blocks whose midpoint lies in [as_of - days, as_of]."""
-    lo = epoch_micros(as_of) - days * 24 * 60 * MICROS_PER_MINUTE
-    u = F.unix_micros("time")
-    return rows.where((u >= F.lit(lo)) & (u <= F.lit(epoch_micros(as_of))))
+    from gridlens.operators.align import last_n_days
+
+    return last_n_days(rows, "time", as_of, days)

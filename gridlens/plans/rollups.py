@@ -17,7 +17,7 @@ from gridlens.functions import series as S
 from gridlens.functions.joins import broadcast_if_small
 from gridlens.functions.timefn import MICROS_PER_DAY, epoch_micros, last_block_before, BLOCK_ORIGIN
 from gridlens.operators import rollup as R
-from gridlens.operators.measures import HISTORY_GAS_KWH_PER_M3, GAS_KWH_PER_M3, clip_negative
+from gridlens.operators.measures import GAS_KWH_PER_M3, HISTORY_GAS_KWH_PER_M3, period_energy, scale_measures
 from gridlens.plans.common import DEFAULT_AS_OF, tables
 from gridlens.sources.tables import METER_MEASURES, PV_MEASURES, pv_time
 
@@ -124,10 +124,7 @@ def history_electricity(spark: SparkSession, base_dir: str, as_of: datetime = DE
     p = pv_summarization(spark, base_dir, as_of).select("site_id", "time", "total_elec_delivered")
     values = [*grid, "total_elec_delivered"]
     f = _history(m.join(p, ["site_id", "time"], "full"), as_of, values).na.drop(subset=values)
-    return f.select("site_id", "time",
-                    clip_negative(F.col("total_elec_delivered") / 1000).alias("from_PV_cum"),
-                    (F.col("elec_used_t1") + F.col("elec_used_t2")).alias("from_grid_cum"),
-                    (F.col("elec_returned_t1") + F.col("elec_returned_t2")).alias("to_grid_cum"))
+    return period_energy(f).select("site_id", "time", "from_PV_cum", "from_grid_cum", "to_grid_cum")
 
 
 def history_cost(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -149,7 +146,8 @@ def history_gas(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS
     """Gas energy per meter block over the year before ``as_of`` (11.2 kWh per m3)."""
     m = meter_summarization(spark, base_dir, as_of).select("site_id", "time", "gas_used")
     f = _history(m, as_of, ["gas_used"]).na.drop(subset=["gas_used"])
-    return f.select("site_id", "time", (F.col("gas_used") * F.lit(HISTORY_GAS_KWH_PER_M3)).alias("gas_kwh"))
+    return scale_measures(f, ["gas_used"], HISTORY_GAS_KWH_PER_M3).select(
+        "site_id", "time", F.col("gas_used").alias("gas_kwh"))
 
 
 # Reference SQL (DuckDB). Blocks: origin 2023-12-31 23:00 UTC, 10 minutes, as_of 2025-01-01 00:00 UTC.

@@ -91,17 +91,6 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(path)
 
 
-def pv_time(df: DataFrame | None = None) -> Column:
+def pv_time() -> Column:
     """A PV reading's time: the inverter clock, else the response time."""
     return F.coalesce(F.col("device_time"), F.col("system_response_time"))
-
-
-def distinct_captures(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per stored capture (``seq``).
-
-    Copies of a capture are identical, so any copy may stand for it. ``keys``
-    (columns that are equal across copies, such as ``site_id`` or a derived
-    block) join ``seq`` in the de-duplication key so that the shuffle it needs
-    lines up with a following aggregation on those keys.
-    """
-    return df.dropDuplicates([*(keys or []), "seq"])

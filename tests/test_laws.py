@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from gridlens.operators import forecast as FC
-from gridlens.plans import control, files, rollups, series
+from gridlens.plans import control, rollups
 from gridlens.sources import logs as L
 from gridlens.sources import stores as ST
 from gridlens.sources.tables import METER_COLUMNS, METER_MEASURES, read_table

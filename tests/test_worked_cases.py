@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridlens.functions.timefn import day_slices
 from gridlens.operators import control as C
