@@ -74,3 +74,13 @@ def test_smoothed_profile_shape(spark):
     for _, g in out.groupby(["site_id", "day"]):
         minutes = (g.time.sort_values().diff().dropna().dt.total_seconds() / 60)
         assert (minutes == 5).all()
+
+
+def test_clock_skew_median_exact_on_bracket_path(spark):
+    from gridlens.operators.monitoring import meter_clock_skew
+    from gridlens.plans import monitoring
+    from gridlens.sources.tables import read_table
+    from helpers import assert_frames_match
+    base = data_dir("sf0.1")
+    bracketed = meter_clock_skew(read_table(spark, base, "meter_readings"), small_group=0).toPandas()
+    assert_frames_match(bracketed, duck(base, monitoring.METER_CLOCK_SKEW_SQL), ["site_id", "day"])
