@@ -1,4 +1,7 @@
-"""Small hand-worked cases, built row by row, with edge cases the datasets may not contain."""
+"""Small hand-worked cases, built row by row, with edge cases the datasets may not contain.
+
+All readings, sites and prices here are made up for the tests.
+"""
 
 from datetime import datetime, timedelta, timezone
 
