@@ -265,9 +265,12 @@ def dedup_tolerance(meter: DataFrame, resolution_seconds: float = 5.0, segment_s
         inputs = _written(proposed, "dedup-inputs")
     if stats is not None:
         stats["rounds"] = len(rounds)
+    # Each segment's answer is its latest fold: pick it through a small (site, segment, round) table.
     everything = reduce(DataFrame.unionByName, rounds)
-    final = everything.groupBy("site_id", "_seg", "seq").agg(F.max_by("_kept", "_round").alias("_kept"))
-    return d.join(final.where("_kept"), ["site_id", "_seg", "seq"], "left_semi").select(*METER_COLUMNS)
+    last = reduce(DataFrame.unionByName, [r.select("site_id", "_seg", "_round").distinct() for r in rounds]).groupBy(
+        "site_id", "_seg").agg(F.max("_round").alias("_round"))
+    final = everything.where("_kept").join(last, ["site_id", "_seg", "_round"], "left_semi")
+    return d.join(final, ["site_id", "_seg", "seq"], "left_semi").select(*METER_COLUMNS)
 
 
 def reduce_polls(meter: DataFrame, mode: str = "mean") -> DataFrame:
