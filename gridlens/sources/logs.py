@@ -160,10 +160,13 @@ def csv_log_lines(rows: DataFrame, table: str, time_col: str = "device_time") ->
     d = rows.dropDuplicates(["seq"]).withColumn("_date", F.date_format(time_col, "yyyy-MM-dd"))
     path = F.concat_ws("/", F.lit(table), F.col("site_id").cast("string"), F.concat(F.col("_date"), F.lit(".csv")))
     text = F.concat_ws(",", *[_cell(n, t) for n, t in rows.dtypes])
-    from pyspark.sql import Window
+    # Line numbers per file come from chunked row numbering, so a busy site-day is not one window partition.
+    from gridlens.functions import series as S
+    from gridlens.functions.timefn import MICROS_PER_HOUR
 
-    w = Window.partitionBy("site_id", "_date").orderBy(time_col, "seq")
-    body = d.select(path.alias("path"), F.row_number().over(w).cast("long").alias("line_no"), text.alias("text"))
+    keyed = S.with_chunk(d, time_col, MICROS_PER_HOUR)
+    numbered = S.global_row_numbers(keyed, ["site_id", "_date"], [F.col(time_col), F.col("seq")], "_line")
+    body = numbered.select(path.alias("path"), F.col("_line").cast("long").alias("line_no"), text.alias("text"))
     header = ",".join(n for n, _ in rows.dtypes)
     heads = body.where(F.col("line_no") == 1).select("path", F.lit(0).cast("long").alias("line_no"),
                                                      F.lit(header).alias("text"))
