@@ -222,3 +222,13 @@ def test_controller_state_crosses_midnight(spark):
                                   "site_id long, upper_w double, deadband_w double, charger_w double, dwell_s int, mean_s int, charge_mode string")
     got = C.charge_decisions(meter_rows(spark, rows), sites).orderBy("time").collect()
     assert [r.charging for r in got] == [True, True, True, False]
+
+
+def test_site_names_trimmed_of_unicode_spaces(spark):
+    from gridlens.operators.monitoring import site_activity
+    sites = spark.createDataFrame([(1, "  Dune Court 7　 "), (2, "  Canal Wharf  ")], "site_id long, site_name string")
+    empty = spark.createDataFrame([], "site_id long, seq long, device_time timestamp, system_response_time timestamp, "
+                                      "system_request_time timestamp, sample_time timestamp")
+    out = site_activity(sites, empty, empty, empty, empty)
+    assert sorted({r.site_name for r in out.collect()}) == ["Canal Wharf", "Dune Court 7"]
+    assert out.count() == 8 and out.where("n_rows = 0 AND first_time IS NULL").count() == 8
