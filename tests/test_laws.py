@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from gridlens.operators import forecast as FC
-from gridlens.plans import control, rollups
+from gridlens.plans import control, files, rollups
 from gridlens.sources import logs as L
 from gridlens.sources import stores as ST
 from gridlens.sources.tables import METER_COLUMNS, METER_MEASURES, read_table
@@ -220,3 +220,51 @@ def test_feed_messages_match_pandas(spark):
         for col in METER_MEASURES:
             want = [None if pd.isna(v) else float(v) for v in g[col]]
             assert [p[col] for p in payload] == want
+
+
+def _py_timestamp(text):
+    from datetime import datetime as dt
+    t = dt.fromisoformat(text.replace("Z", "+00:00"))
+    return t.astimezone(timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
+def test_read_csv_log_matches_python(spark):
+    import re
+    base = data_dir("odd")
+    got = files.read_csv_log(spark, base).toPandas().set_index(["path", "line_no"]).sort_index()
+    lines = pd.read_parquet(f"{base}/store_lines.parquet")
+    lines = lines[lines.path.str.startswith("csv/")]
+    header = {r.path: r.text.split(",") for r in lines[lines.line_no == 0].itertuples()}
+    recs = lines[lines.line_no > 0]
+    assert len(got) == len(recs)
+    for r in recs.itertuples():
+        cells = dict(zip(header[r.path], r.text.split(",")))
+        g = got.loc[(r.path, r.line_no)]
+        assert g.store == r.path.split("/")[1]
+        a, b, c, d, e, f = (cells.get(k) or None for k in "abcdef")
+        assert (pd.isna(g.a) and a is None) or pd.Timestamp(g.a).to_pydatetime() == _py_timestamp(a)
+        assert (pd.isna(g.b) and b is None) or str(g.b) == b
+        assert (g.d is None and d is None) or g.d == d
+        assert (pd.isna(g.e) and e is None) or g.e == float(e)
+        assert (pd.isna(g.f) and f is None) or abs(g.f.total_seconds() - float(re.sub("s$", "", f))) < 1e-6
+
+
+def test_document_import_matches_python(spark):
+    import re
+    base = data_dir("odd")
+    got = files.document_import(spark, base).toPandas().set_index(["path", "line_no"]).sort_index()
+    lines = pd.read_parquet(f"{base}/store_lines.parquet")
+    lines = lines[lines.path.str.startswith("json/")]
+    assert len(got) == len(lines)
+    for r in lines.itertuples():
+        doc = json.loads(r.text)
+        g = got.loc[(r.path, r.line_no)]
+        for k in "ac":
+            v = doc.get(k)
+            assert (v is None and pd.isna(g[k])) or pd.Timestamp(g[k]).to_pydatetime() == _py_timestamp(v["$date"])
+        b = doc.get("b")
+        assert (b is None and pd.isna(g.b)) or str(g.b) == b["$date"][:10]
+        assert (doc.get("d") is None and g.d is None) or g.d == doc.get("d")
+        assert (doc.get("e") is None and pd.isna(g.e)) or g.e == float(doc["e"])
+        f = doc.get("f")
+        assert (f is None and pd.isna(g.f)) or abs(g.f.total_seconds() - float(re.sub("s$", "", f))) < 1e-6
