@@ -32,7 +32,7 @@ def _loggers(spark: SparkSession, base_dir: str) -> dict:
                      Output("quarantine", lambda d: d.where(F.col("reason").isNotNull())
                             .select(*I.REJECT_COLUMNS, "day"))]),
         "sma": ("inverter_payloads", lambda raw: raw.where(F.col("vendor") == "sma"),
-                lambda b: I.decode_sma(b, broadcast_if_small(catalogue)),
+                lambda b: I.decode_sma(b, catalogue),
                 [Output("pv", lambda d: I.accepted(d, PV_COLUMNS + _WITH_DAY)),
                  Output("quarantine", lambda d: d.where(F.col("reason").isNotNull())
                         .select(*I.REJECT_COLUMNS, "day"))]),
