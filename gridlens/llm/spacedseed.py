@@ -16,6 +16,8 @@ MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5), (0, 1, 2, 3, 7), (0, 3, 5, 6, 7))
 SHORTEST = 10
 # Characters of benchmark text held in every worker at once; more are searched block by block.
 BLOCK_CHARS = 16_000_000
+# Seed hits that are expanded to alignments at once.
+EXPANDED = 1_000_000
 WORD = re.compile(r"\w+")
 
 
@@ -35,6 +37,17 @@ def _keys(ids: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarra
     return at, key
 
 
+def _first_of_runs(at: np.ndarray, key: np.ndarray, reach: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out seeds that repeat one of the last ``reach`` words' seeds, as in a word said over and over.
+
+    The start of such a run aligns it; all pairs of its members would grow with its square.
+    """
+    again = np.zeros(len(at), bool)
+    for step in range(1, min(reach, len(at) - 1) + 1):
+        again[step:] |= (key[step:] == key[:-step]) & (at[step:] - at[:-step] <= reach)
+    return at[~again], key[~again]
+
+
 class SeedIndex:
     """Benchmark items as word numbers, with the sorted seed hashes of every mask."""
 
@@ -50,7 +63,7 @@ class SeedIndex:
         self.starts = np.concatenate(([0], np.cumsum([len(x) + 1 for x in self.items]))).astype(np.int64)
         self.seeds = []
         for mask in MASKS:
-            at, key = _keys(flat, mask)
+            at, key = _first_of_runs(*_keys(flat, mask))
             order = np.argsort(key, kind="stable")
             self.seeds.append((key[order], at[order]))
 
@@ -60,13 +73,17 @@ class SeedIndex:
         for mask, (keys, places) in zip(MASKS, self.seeds):
             at, key = _keys(ids, mask)
             lo, hi = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            hit = np.flatnonzero(hi > lo)
-            if len(hit):
+            at, key, lo, hi = (x[hi > lo] for x in (at, key, lo, hi))
+            if len(at) > 1:
+                first = np.isin(at, _first_of_runs(at, key)[0])
+                at, lo, hi = at[first], lo[first], hi[first]
+            parts = np.cumsum(hi - lo) // EXPANDED
+            for hit in np.split(np.arange(len(at)), np.flatnonzero(np.diff(parts)) + 1) if len(at) else ():
                 counts = (hi - lo)[hit]
                 steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 place = places[np.repeat(lo[hit], counts) + steps]
                 item = np.searchsorted(self.starts, place, "right") - 1
-                found.append(np.column_stack([item, np.repeat(at[hit], counts) - (place - self.starts[item])]))
+                found.append(np.unique(np.column_stack([item, np.repeat(at[hit], counts) - (place - self.starts[item])]), axis=0))
         return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
 
     def search(self, text: str | None) -> list[tuple[object, int, int, float]]:

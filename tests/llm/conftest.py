@@ -1,0 +1,8 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizers_dir():
+    return os.environ["TOKENIZER_DIR"]
