@@ -15,7 +15,7 @@ from gridlens.llm.staging import Staging
 
 # A shingle is eight UTF-8 bytes, which is one machine word.
 SHINGLE = 8
-BANDS, ROWS = 9, 5
+BANDS, ROWS = 7, 4
 SEED = 42
 # Lines compared at once in one task; larger buckets are split into tiles of this size.
 TILE = 2000
@@ -63,36 +63,56 @@ def normalised(line: bytes) -> bytes:
     return b" ".join(line.lower().split())
 
 
-def similar_links(lines: list[bytes], names: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+def similar_links(lines: list[bytes], names: list[int], similarity: float) -> list[tuple[int, int]]:
     """Links that connect all lines which chains of pairs with a Jaccard similarity of at least ``similarity`` connect."""
-    owner, hashes = shingles(lines)
-    pairs = np.unique(np.rec.fromarrays([owner, hashes]))
-    owner, hashes = pairs["f0"], pairs["f1"]
-    sizes = np.bincount(owner, minlength=len(lines))
-    starts = np.cumsum(sizes) - sizes
-    left, found = np.ones(len(lines), bool), []
-    for first in range(len(lines)):
-        todo = [first] if left[first] else []
-        left[first] = False
-        while todo:
-            x = todo.pop()
-            mine = hashes[starts[x]: starts[x] + sizes[x]]
-            keep = left[owner]
-            common = np.bincount(owner[keep][np.isin(hashes[keep], mine)], minlength=len(lines))
-            near = np.flatnonzero(left & (common >= similarity * (sizes + sizes[x] - common)) & (common > 0))
-            left[near] = False
-            todo.extend(near.tolist())
-            found.extend((int(names[x]), int(names[y])) for y in near)
+    sets = [set(np.ndarray((len(x) - SHINGLE + 1,), "<u8", x, 0, (1,)).tolist()) for x in lines]
+    rest, found = list(range(len(lines))), []
+    while len(rest) > 1:
+        todo, rest = [rest[0]], rest[1:]
+        while todo and rest:
+            x, left = todo.pop(), []
+            mine, n = sets[x], len(sets[x])
+            for y in rest:
+                m = len(sets[y])
+                if min(n, m) >= similarity * max(n, m) and (c := len(mine & sets[y])) >= similarity * (n + m - c):
+                    found.append((names[x], names[y]))
+                    todo.append(y)
+                else:
+                    left.append(y)
+            rest = left
     return found
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct ``(band, line)`` rows of bands that several lines share; the input is sorted by both."""
+    band, line = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def members(band: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
+        same = band[1:] == band[:-1]
+        keep = np.concatenate((same, [False])) | np.concatenate(([False], same))
+        return pa.RecordBatch.from_arrays([pa.array(band[keep]), pa.array(line[keep])], ["band", "line"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, line = (np.concatenate([old, new.to_numpy()]) for old, new in zip((band, line), batch.columns))
+        new = np.concatenate(([True], (band[1:] != band[:-1]) | (line[1:] != line[:-1])))
+        band, line = band[new], line[new]
+        cut = int(np.searchsorted(band, band[-1]))
+        if cut:
+            yield members(band[:cut], line[:cut])
+        band, line = band[cut:], line[cut:]
+    if len(band):
+        yield members(band, line)
+
+
 def _links(candidates: DataFrame, similarity: float) -> DataFrame:
     """Verified links ``(a, b)`` between lines ``(bucket, line, text)`` of the same bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, lines, texts = None, [], []
 
         def links() -> Iterator[pa.RecordBatch]:
-            found = similar_links([normalised(t) for t in texts], np.array(lines, np.int64), similarity) if len(lines) > 1 else []
+            found = similar_links([normalised(t) for t in texts], lines, similarity) if len(lines) > 1 else []
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -142,9 +162,11 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     yield pa.RecordBatch.from_arrays([pa.array(bands.ravel()), pa.array(np.repeat(names, BANDS))], ["band", "line"])
 
     bands = rows.select(F.col("text").cast("binary")).mapInArrow(keys, "band bigint, line bigint")
-    # Bands shared by different lines; all others are gone before a text moves.
-    shared = staging.write(bands.groupBy("band").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("band"))
-    members = staging.write(bands.join(shared, "band").distinct())
+    members = staging.write(bands.repartition("band").sortWithinPartitions("band", "line").mapInArrow(
+        _shared, "band bigint, line bigint"))
+    # Close lines share most of their bands; bands with the same lines are compared once.
+    alike = members.groupBy("band").agg(F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("lines"))
+    members = staging.write(members.join(alike.groupBy("lines").agg(F.min("band").alias("band")), "band").select("band", "line"))
     large = members.groupBy("band").count().where(F.col("count") > tile).select("band", F.ceil(F.col("count") / tile).cast("int").alias("tiles"))
     mine = F.pmod("line", F.col("tiles").cast("long")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.xxhash64("band", F.least(mine, j), F.greatest(mine, j)))
