@@ -66,7 +66,7 @@ class _Model:
             sure[at] = np.where(right, np.minimum(sure[at] + 1, 3), 0)
             table[at] = ids
         self.outcomes += np.bincount(3 * self.state + kind, minlength=96).reshape(32, 3)
-        self.counts += STEP_GAIN * np.bincount(ids, minlength=self.size)
+        np.add.at(self.counts, ids, STEP_GAIN)
         self.slot[:live] = (one * 40503 + ids * 2654435761) % SLOTS
         self.one[:live] = ids
         self.age += 1
@@ -87,13 +87,14 @@ def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, size: np.ndarr
     span *= size
 
 
-def _full(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Lanes whose leading word is settled; a lane about to straddle one is cut short so that it settles."""
-    settled = (low ^ (low + span)) < TOP
-    tight = ~settled & (span < BOTTOM)
+def _full(low: np.ndarray, span: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """Those of ``lanes`` whose leading word is settled; a lane about to straddle one is cut short so that it settles."""
+    start, size = low[lanes], span[lanes]
+    settled = (start ^ (start + size)) < TOP
+    tight = ~settled & (size < BOTTOM)
     if tight.any():
-        span[tight] = (~low[tight] + np.uint64(1)) & LOW_BITS
-    return np.flatnonzero(settled | tight)
+        span[lanes[tight]] = (~start[tight] + np.uint64(1)) & LOW_BITS
+    return lanes[settled | tight]
 
 
 def encode_ids(ids: np.ndarray, size: int) -> bytes:
@@ -104,7 +105,7 @@ def encode_ids(ids: np.ndarray, size: int) -> bytes:
     model = _Model(lanes, size)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
     words = np.zeros((lanes, 3 * steps + 8), np.uint16)
-    used = np.zeros(lanes, np.int64)
+    used, every = np.zeros(lanes, np.int64), np.arange(lanes)
     ids = np.asarray(ids, np.int64)
     for step in range(steps):
         live = lanes if step < steps - 1 else int(np.searchsorted(-np.diff(bounds), -step, "left"))
@@ -120,7 +121,8 @@ def encode_ids(ids: np.ndarray, size: int) -> bytes:
         x, part = now[rest], sp[rest] // model.cumulative[-1]
         lo[rest] += part * model.cumulative[x]
         sp[rest] = part * (model.cumulative[x + 1] - model.cumulative[x])
-        while len(out := _full(lo, sp)):
+        out = every[:live]
+        while len(out := _full(lo, sp, out)):
             words[out, used[out]] = lo[out] >> np.uint64(48)
             used[out] += 1
             lo[out] <<= WORD
@@ -149,6 +151,7 @@ def decode_ids(block: bytes) -> np.ndarray:
         return ids
     model = _Model(lanes, size)
     low, span, code = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64), np.zeros(lanes, np.uint64)
+    every = np.arange(lanes)
     for _ in range(4):
         code = (code << WORD) | words[at]
         at += 1
@@ -169,7 +172,8 @@ def decode_ids(block: bytes) -> np.ndarray:
         now[rest] = x
         lo[rest] += part * model.cumulative[x]
         sp[rest] = part * (model.cumulative[x + 1] - model.cumulative[x])
-        while len(out := _full(lo, sp)):
+        out = every[:live]
+        while len(out := _full(lo, sp, out)):
             co[out] = (co[out] << WORD) | words[at[out]]
             at[out] += 1
             lo[out] <<= WORD
