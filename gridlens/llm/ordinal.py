@@ -118,7 +118,7 @@ def rate_documents(docs: DataFrame, ratings: DataFrame, grades: int, id_col: str
                 found = features(text.as_py())
                 if len(known) > CACHED_TOKENS:
                     known = {}
-                for t in found - known.keys():
+                for t in [t for t in found if t not in known]:
                     known[t] = float(m.weights[_hash(t)])
                 scores.append(sum([known[t] for t in found]))
             tails = m.tails(np.array(scores, float))

@@ -69,7 +69,7 @@ class WordEncoder:
         except KeyError:
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
-            self._learn(set(words) - self.known.keys())
+            self._learn({w for w in words if w not in self.known})
             return b"".join([self.known[w] for w in words])
 
 

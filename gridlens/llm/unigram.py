@@ -68,7 +68,7 @@ class UnigramCounter:
         except KeyError:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            for w in set(words) - known.keys():
+            for w in {w for w in words if w not in known}:
                 known[w] = self._count(w)
             return sum([known[w] for w in words])
 
