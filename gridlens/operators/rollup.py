@@ -104,7 +104,8 @@ def block_coverage(readings: DataFrame, target: DataFrame | None, time_col: str,
     """One row per site and grid block: distinct source rows and faulty/closed/todo status."""
     last = last_block_before(as_of, origin, minutes)
     first = readings.groupBy("site_id").agg(F.min(time_col).alias("_first"))
-    grid = first.select("site_id", F.explode(F.sequence(block_index("_first", origin, minutes), F.lit(last))).alias(K))
+    started = first.withColumn("_from", block_index("_first", origin, minutes)).where(F.col("_from") <= last)
+    grid = started.select("site_id", F.explode(F.sequence("_from", F.lit(last))).alias(K))
     counts = (_blocks(readings.select("site_id", "seq", time_col), time_col, origin, minutes)
               .dropDuplicates(["site_id", K, "seq"]).groupBy("site_id", K).agg(F.count(F.lit(1)).alias("source_rows")))
     g = grid.join(counts, ["site_id", K], "left").withColumn("source_rows", F.coalesce("source_rows", F.lit(0)))

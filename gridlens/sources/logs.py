@@ -54,29 +54,37 @@ def _store(path: Column) -> Column:
 
 
 def _pick_types(inferred: DataFrame, columns: list[str]) -> dict[str, str]:
-    """Per column, the inferred type shared by every store (string when stores disagree)."""
+    """Per column, the inferred type shared by every store that has a value in it (string when they disagree)."""
     rows = inferred.collect()
     out = {}
     for c in columns:
         kinds = set()
         for r in rows:
+            if not r[f"{c}__any"]:
+                continue
             kinds.add(next((k for k in TYPE_ORDER[:-1] if r[f"{c}__{k}"] is not False), "string"))
-        out[c] = kinds.pop() if len(kinds) == 1 else "string"
+        out[c] = TYPE_ORDER[0] if not kinds else kinds.pop() if len(kinds) == 1 else "string"
     return out
 
 
 def read_csv_log(lines: DataFrame, prefix: str = "csv/") -> DataFrame:
-    """Headered CSV log lines to typed rows (store, path, line_no, one column per header field)."""
+    """Headered CSV log lines to typed rows (store, path, line_no, one column per header field).
+
+    Cells that a short line lacks are null; cells beyond the header are left out.
+    """
     csv = lines.where(F.col("path").startswith(prefix))
     headers = csv.where(F.col("line_no") == 0).select("path", F.split("text", ",").alias("_header"))
     names = sorted({n for r in headers.select(F.explode("_header")).distinct().collect() for n in r})
     records = (csv.where(F.col("line_no") > 0).join(headers, "path")
                .select(_store(F.col("path")).alias("store"), "path", "line_no",
-                       F.map_from_arrays("_header", F.split("text", ",", -1)).alias("_cells")))
+                       "_header", F.split("text", ",", -1).alias("_values"))
+               .withColumn("_cells", F.map_from_arrays("_header", F.transform(
+                   "_header", lambda _, i: F.get("_values", i)))))
     cells = records.select("store", "path", "line_no", *[
         F.when(F.element_at("_cells", F.lit(n)) != "", F.element_at("_cells", F.lit(n))).alias(n) for n in names])
     checks = [F.bool_and(F.col(n).isNull() | _reads_as(F.col(n), k)).alias(f"{n}__{k}")
               for n in names for k in TYPE_ORDER[:-1]]
+    checks += [F.bool_or(F.col(n).isNotNull()).alias(f"{n}__any") for n in names]
     kinds = _pick_types(cells.groupBy("store").agg(*checks), names) if names else {}
     return cells.select("store", "path", "line_no", *[_convert(F.col(n), kinds[n]).alias(n) for n in names])
 
@@ -122,6 +130,7 @@ def document_import(lines: DataFrame, prefix: str = "json/") -> DataFrame:
                 f"{n}__date"),
             F.bool_and(kind.isNull() | ((kind == "string") & text.rlike(DURATION_PATTERN))).alias(f"{n}__duration"),
             F.bool_and(kind.isNull() | (kind == "wrapped")).alias(f"{n}__timestamp"),
+            F.bool_or(kind.isNotNull()).alias(f"{n}__any"),
         ]
     kinds = _pick_types(typed.groupBy("store").agg(*checks), names) if names else {}
 

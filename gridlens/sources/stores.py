@@ -118,14 +118,15 @@ def append_checked(spark: SparkSession, batch: DataFrame, path: str) -> tuple[bo
     """Append ``batch`` to the table at ``path`` only when its columns and types match.
 
     Columns are compared by name and type in any order; a table that does not
-    exist yet accepts any batch. Returns (accepted, rows appended, difference).
+    exist yet or has no rows accepts any batch. Returns (accepted, rows appended, difference).
     """
     try:
-        target = spark.read.parquet(path).schema
+        table = spark.read.parquet(path)
+        target, mode = (None, "overwrite") if table.isEmpty() else (table.schema, "append")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        target = None
+        target, mode = None, "append"
     if target is not None:
         diff = schema_difference(batch.schema, target)
         if diff:
@@ -135,7 +136,7 @@ def append_checked(spark: SparkSession, batch: DataFrame, path: str) -> tuple[bo
     batch.write.parquet(stage)
     staged = spark.read.parquet(stage)
     n = staged.count()
-    staged.write.mode("append").parquet(path)
+    staged.write.mode(mode).parquet(path)
     return True, n, ""
 
 
