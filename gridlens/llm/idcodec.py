@@ -33,10 +33,11 @@ class _Model:
         self.size = size
         self.counts = np.ones(size, np.int64)
         self.cumulative = np.arange(size + 1, dtype=np.uint64)
-        self.after_one = np.zeros(size + 1, np.int64)
-        self.sure_one = np.zeros(size + 1, np.int64)
-        self.after_two = np.zeros(SLOTS, np.int64)
-        self.sure_two = np.zeros(SLOTS, np.int64)
+        # Small types keep the tables in the processor's cache.
+        self.after_one = np.zeros(size + 1, np.int32)
+        self.sure_one = np.zeros(size + 1, np.int8)
+        self.after_two = np.zeros(SLOTS, np.int32)
+        self.sure_two = np.zeros(SLOTS, np.int8)
         self.one = np.full(lanes, size, np.int64)
         self.slot = np.zeros(lanes, np.int64)
         # Outcomes by trust in both predictions: order 2 right, only order 1 right, neither.
@@ -54,20 +55,20 @@ class _Model:
         """Both predicted ids, and the bounds of their shares of the code space, for the first ``live`` lanes."""
         one, slot = self.one[:live], self.slot[:live]
         first, second = self.after_two[slot], self.after_one[one]
-        self.state = 8 * self.sure_two[slot] + 2 * self.sure_one[one] + (first == second)
+        same = first == second
+        self.state = 8 * self.sure_two[slot] + 2 * self.sure_one[one] + same
         two, both = self.two[self.state], self.both[self.state]
-        return first, second, np.where(first == second, both, two), both
+        return first, second, np.where(same, both, two), both
 
     def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
         live = len(ids)
         one, slot = self.one[:live], self.slot[:live]
         for table, sure, at in ((self.after_one, self.sure_one, one), (self.after_two, self.sure_two, slot)):
-            right = table[at] == ids
-            sure[at] = np.where(right, np.minimum(sure[at] + 1, 3), 0)
+            sure[at] = np.minimum(sure[at] + 1, 3) * (table[at] == ids)
             table[at] = ids
-        self.outcomes += np.bincount(3 * self.state + kind, minlength=96).reshape(32, 3)
+        self.outcomes += np.bincount(3 * self.state.astype(np.int64) + kind, minlength=96).reshape(32, 3)
         np.add.at(self.counts, ids, STEP_GAIN)
-        self.slot[:live] = (one * 40503 + ids * 2654435761) % SLOTS
+        self.slot[:live] = (one * 40503 + ids * 2654435761) & (SLOTS - 1)
         self.one[:live] = ids
         self.age += 1
         if self.age < 16 or self.age % REFRESH == 0:
@@ -165,7 +166,7 @@ def decode_ids(block: bytes) -> np.ndarray:
         start = np.where(kind == 0, np.uint64(0), np.where(kind == 1, two, both))
         end = np.where(kind == 0, two, np.where(kind == 1, both, np.uint64(MIX)))
         _narrow(lo, sp, start, end - start)
-        now = np.where(kind == 0, first, second)
+        now = np.where(kind == 0, first, second).astype(np.int64)
         rest = np.flatnonzero(kind == 2)
         part = sp[rest] // model.cumulative[-1]
         x = np.searchsorted(model.cumulative, (co[rest] - lo[rest]) // part, "right") - 1

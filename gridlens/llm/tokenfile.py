@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.idcodec import decode_ids, encode_ids
 
 BLOCK_IDS = 1 << 19
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 TAIL = b".,;:!?"
 
 
@@ -48,7 +48,8 @@ class WordEncoder:
             ids = self._ids([" ".join(texts[i] for i in plain)])[0]
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(plain) and ends[-1] == len(ids):
-                found = {words[i]: x.tobytes() for i, x in zip(plain, np.split(ids, ends[:-1]))}
+                raw, ends = ids.tobytes(), (4 * ends).tolist()
+                found = {words[i]: raw[a:b] for i, a, b in zip(plain, [0, *ends], ends)}
         rest = [i for i, w in enumerate(words) if w not in found]
         return found | {words[i]: x.tobytes() for i, x in zip(rest, self._ids([texts[i] for i in rest]))}
 
