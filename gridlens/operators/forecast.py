@@ -39,7 +39,7 @@ def irradiance_proxy(lat: Column, lon: Column, ts: Column, clouds: Column) -> Co
 
 
 def forecast_hours(weather: DataFrame) -> DataFrame:
-    """Hourly forecast entries issued at or before their hour (one row per site, issue and hour)."""
+    """Hourly forecast entries, one row per site, issue and hour."""
     w = weather.dropDuplicates(["site_id", "seq"]).where(F.col("forecast").isNotNull())
     j = F.from_json("forecast", FORECAST_SCHEMA)
     e = w.select("site_id", F.col("system_request_time").alias("issued"), j["lat"].alias("lat"),
@@ -52,8 +52,8 @@ def forecast_hours(weather: DataFrame) -> DataFrame:
 
 
 def latest_forecasts(hours: DataFrame) -> DataFrame:
-    """For each site and hour, the most recent forecast issued up to that hour."""
-    ahead = hours.where(F.col("issued") <= F.col("hour") + F.expr("INTERVAL 1 HOUR"))
+    """For each site and hour, the most recent forecast issued before that hour began."""
+    ahead = hours.where(F.col("issued") < F.col("hour"))
     return ahead.groupBy("site_id", "hour").agg(
         F.max_by(F.struct("issued", "clouds", "proxy"), "issued").alias("f")).select(
         "site_id", "hour", "f.issued", "f.clouds", "f.proxy")

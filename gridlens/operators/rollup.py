@@ -118,8 +118,8 @@ def block_coverage(readings: DataFrame, target: DataFrame | None, time_col: str,
     return framed.select("site_id", "block_start", "block_end", "source_rows", "status")
 
 
-def append_new_blocks(new_rows: DataFrame, target_path: str) -> int:
-    """Append block rows to a Parquet target; returns the number of rows appended.
+def append_new_blocks(new_rows: DataFrame, target_path: str) -> DataFrame:
+    """Append block rows to a Parquet target; returns the appended rows.
 
     The rows are first written to a staging table in the shared work folder,
     which fixes them (recomputation cannot see the target change) and cuts
@@ -131,10 +131,9 @@ def append_new_blocks(new_rows: DataFrame, target_path: str) -> int:
     stage = new_work_dir(spark, "staged-blocks")
     new_rows.write.parquet(stage)
     staged = spark.read.parquet(stage)
-    n = staged.count()
-    if n:
+    if not staged.isEmpty():
         staged.write.mode("append").parquet(target_path)
-    return n
+    return staged
 
 
 def history_window(rows: DataFrame, as_of: datetime, days: int = 365) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.functions.joins import broadcast_if_small
 from gridlens.operators import control as C
 from gridlens.plans.common import tables
 
@@ -12,7 +11,7 @@ from gridlens.plans.common import tables
 def charge_control(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charger on/off state per site after each meter reading time."""
     meter, sites = tables(spark, base_dir, "meter_readings", "sites")
-    settings = broadcast_if_small(sites.select("site_id", *C.SETTINGS))
+    settings = sites.select("site_id", *C.SETTINGS)
     return C.charge_decisions(meter.select("site_id", "seq", "device_time", "actual_elec_used",
                                            "actual_elec_returned"), settings)
 

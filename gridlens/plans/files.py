@@ -86,13 +86,16 @@ def purge_range(spark: SparkSession, base_dir: str, start: datetime = PURGE_STAR
     """A day-partitioned meter store after removing readings in [start, stop]."""
     (meter,) = tables(spark, base_dir, "meter_readings")
     path = new_work_dir(spark, "purge")
-    ST.write_by_day(meter, path)
+    ST.write_by_day(meter, path, keep_copies=True)
     ST.purge_range(spark, path, start, stop)
     return spark.read.parquet(path).select(*METER_COLUMNS)
 
 
 def append_checked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Schema-checked appends of differently shaped meter batches; one report row per batch."""
+    """Schema-checked appends of differently shaped meter batches; one report row per batch.
+
+    The report is also written as a table, which holds the schema difference of each rejected batch.
+    """
     (meter,) = tables(spark, base_dir, "meter_readings")
     target = new_work_dir(spark, "append-target")
     meter.write.parquet(target)
@@ -109,8 +112,9 @@ def append_checked(spark: SparkSession, base_dir: str) -> DataFrame:
         report.append((name, ok, n, diff))
     ok, n, diff = ST.append_checked(spark, batches["extra"], new_work_dir(spark, "append-empty"))
     report.append(("into_empty", ok, n, diff))
-    return spark.createDataFrame(report, "batch string, accepted boolean, rows_appended bigint, difference string").select(
-        "batch", "accepted", "rows_appended")
+    out = new_work_dir(spark, "append-report")
+    spark.createDataFrame(report, "batch string, accepted boolean, rows_appended bigint, difference string").write.parquet(out)
+    return spark.read.parquet(out).select("batch", "accepted", "rows_appended")
 
 
 def feed_publishing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +163,7 @@ SELECT DISTINCT seq, site_id, device_time, actual_elec_used, trunc(actual_elec_u
 """
 
 PURGE_RANGE_SQL = """
-SELECT DISTINCT * FROM meter_readings
+SELECT * FROM meter_readings
 WHERE NOT (device_time BETWEEN TIMESTAMPTZ '2024-01-02 00:00:00+00' AND TIMESTAMPTZ '2024-01-03 12:00:00+00')
 """
 

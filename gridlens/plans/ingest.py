@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.joins import broadcast_if_small
 from gridlens.operators import ingest as I
 from gridlens.plans.common import tables
 from gridlens.session import ensure_utc, new_work_dir
@@ -86,8 +85,7 @@ def weather_logging(spark: SparkSession, base_dir: str) -> DataFrame:
 def analog_logging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calibrated analog input values."""
     samples, sites = tables(spark, base_dir, "analog_samples", "sites")
-    return I.calibrate_analog(samples, broadcast_if_small(
-        sites.select("site_id", "analog_channel", "analog_offset", "analog_gain")))
+    return I.calibrate_analog(samples, sites.select("site_id", "analog_channel", "analog_offset", "analog_gain"))
 
 
 def telegram_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Roll-up jobs: block means and deltas, budgeted backfill, coverage, year histories.
 
-The query forms below run against an empty target and return the rows one
-run would append. :func:`roll_up_into` is the job that maintains a target
-table: it reads what the target already holds and appends only new blocks.
+Each roll-up reads what its target table already holds, appends only new
+blocks and returns them. The ``new_*`` functions compute these blocks without
+writing anything.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions import series as S
-from gridlens.functions.joins import broadcast_if_small
 from gridlens.functions.timefn import MICROS_PER_DAY, epoch_micros, last_block_before, BLOCK_ORIGIN
 from gridlens.operators import rollup as R
 from gridlens.operators.measures import GAS_KWH_PER_M3, HISTORY_GAS_KWH_PER_M3, period_energy, scale_measures
 from gridlens.plans.common import DEFAULT_AS_OF, tables
+from gridlens.session import new_work_dir
 from gridlens.sources.tables import METER_MEASURES, PV_MEASURES, pv_time
 
 
@@ -51,35 +51,35 @@ def read_target(spark: SparkSession, path: str | None, measures: list[str]) -> D
     return spark.createDataFrame([], schema)
 
 
-def meter_compression(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+def new_meter_means(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
                       target_path: str | None = None) -> DataFrame:
     """Ten-minute block means of the meter measures that the target lacks."""
     target = read_target(spark, target_path, METER_MEASURES) if target_path else None
     return R.block_means(_meter(spark, base_dir), target, METER_MEASURES, "device_time", as_of)
 
 
-def pv_compression(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+def new_pv_means(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
                    target_path: str | None = None) -> DataFrame:
     """Ten-minute block means of the PV measures that the target lacks."""
     target = read_target(spark, target_path, PV_MEASURES) if target_path else None
     return R.block_means(_pv(spark, base_dir), target, PV_MEASURES, "reading_time", as_of)
 
 
-def meter_summarization(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+def new_meter_deltas(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
                         target_path: str | None = None) -> DataFrame:
     """Ten-minute block deltas of the meter measures that the target lacks."""
     target = read_target(spark, target_path, METER_MEASURES) if target_path else None
     return R.block_deltas(_meter(spark, base_dir), target, METER_MEASURES, "device_time", as_of)
 
 
-def pv_summarization(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+def new_pv_deltas(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
                      target_path: str | None = None) -> DataFrame:
     """Ten-minute block deltas of the PV measures that the target lacks."""
     target = read_target(spark, target_path, PV_MEASURES) if target_path else None
     return R.block_deltas(_pv(spark, base_dir), target, PV_MEASURES, "reading_time", as_of)
 
 
-def rollup_backfill(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, budget: int = 10,
+def new_meter_backfill(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, budget: int = 10,
                     target_path: str | None = None) -> DataFrame:
     """One budgeted backfill run of meter block means, newest blocks first."""
     target = read_target(spark, target_path, METER_MEASURES) if target_path else None
@@ -95,19 +95,55 @@ def block_coverage(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT
 
 
 ROLLUPS = {
-    "meter_compression": (meter_compression, METER_MEASURES),
-    "pv_compression": (pv_compression, PV_MEASURES),
-    "meter_summarization": (meter_summarization, METER_MEASURES),
-    "pv_summarization": (pv_summarization, PV_MEASURES),
-    "rollup_backfill": (rollup_backfill, METER_MEASURES),
+    "meter_compression": (new_meter_means, METER_MEASURES),
+    "pv_compression": (new_pv_means, PV_MEASURES),
+    "meter_summarization": (new_meter_deltas, METER_MEASURES),
+    "pv_summarization": (new_pv_deltas, PV_MEASURES),
+    "rollup_backfill": (new_meter_backfill, METER_MEASURES),
 }
 
 
+def _run(spark: SparkSession, base_dir: str, kind: str, target_path: str | None, as_of: datetime, **params) -> DataFrame:
+    """Append the blocks the target lacks and return them; without a path the run starts a new target."""
+    target_path = target_path or new_work_dir(spark, kind)
+    job, _ = ROLLUPS[kind]
+    return R.append_new_blocks(job(spark, base_dir, as_of=as_of, target_path=target_path, **params), target_path)
+
+
 def roll_up_into(spark: SparkSession, base_dir: str, kind: str, target_path: str,
                  as_of: datetime = DEFAULT_AS_OF, **params) -> int:
     """Append the blocks the target lacks; returns the rows appended (0 on a rerun)."""
-    job, _ = ROLLUPS[kind]
-    return R.append_new_blocks(job(spark, base_dir, as_of=as_of, target_path=target_path, **params), target_path)
+    return _run(spark, base_dir, kind, target_path, as_of, **params).count()
+
+
+def meter_compression(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                      target_path: str | None = None) -> DataFrame:
+    """Append missing ten-minute means of the meter measures; returns the appended rows."""
+    return _run(spark, base_dir, "meter_compression", target_path, as_of)
+
+
+def pv_compression(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                   target_path: str | None = None) -> DataFrame:
+    """Append missing ten-minute means of the PV measures; returns the appended rows."""
+    return _run(spark, base_dir, "pv_compression", target_path, as_of)
+
+
+def meter_summarization(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        target_path: str | None = None) -> DataFrame:
+    """Append missing ten-minute deltas of the meter measures; returns the appended rows."""
+    return _run(spark, base_dir, "meter_summarization", target_path, as_of)
+
+
+def pv_summarization(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                     target_path: str | None = None) -> DataFrame:
+    """Append missing ten-minute deltas of the PV measures; returns the appended rows."""
+    return _run(spark, base_dir, "pv_summarization", target_path, as_of)
+
+
+def rollup_backfill(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, budget: int = 10,
+                    target_path: str | None = None) -> DataFrame:
+    """Append each site's newest missing meter means, up to ``budget`` blocks; returns the appended rows."""
+    return _run(spark, base_dir, "rollup_backfill", target_path, as_of, budget=budget)
 
 
 def _history(rows: DataFrame, as_of: datetime, values: list[str]) -> DataFrame:
@@ -120,8 +156,8 @@ def _history(rows: DataFrame, as_of: datetime, values: list[str]) -> DataFrame:
 def history_electricity(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Import, export and PV yield per block over the year before ``as_of``."""
     grid = ["elec_used_t1", "elec_used_t2", "elec_returned_t1", "elec_returned_t2"]
-    m = meter_summarization(spark, base_dir, as_of).select("site_id", "time", *grid)
-    p = pv_summarization(spark, base_dir, as_of).select("site_id", "time", "total_elec_delivered")
+    m = new_meter_deltas(spark, base_dir, as_of).select("site_id", "time", *grid)
+    p = new_pv_deltas(spark, base_dir, as_of).select("site_id", "time", "total_elec_delivered")
     values = [*grid, "total_elec_delivered"]
     f = _history(m.join(p, ["site_id", "time"], "full"), as_of, values).na.drop(subset=values)
     return period_energy(f).select("site_id", "time", "from_PV_cum", "from_grid_cum", "to_grid_cum")
@@ -131,9 +167,9 @@ def history_cost(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_A
     """Electricity and gas cost per meter block over the year before ``as_of``."""
     grid = ["elec_used_t1", "elec_used_t2", "elec_returned_t1", "elec_returned_t2"]
     (sites,) = tables(spark, base_dir, "sites")
-    m = meter_summarization(spark, base_dir, as_of).select("site_id", "time", *grid, "gas_used")
+    m = new_meter_deltas(spark, base_dir, as_of).select("site_id", "time", *grid, "gas_used")
     f = _history(m, as_of, [*grid, "gas_used"]).na.drop(subset=grid)
-    prices = broadcast_if_small(sites.select("site_id", "price_import", "price_export", "price_gas"))
+    prices = sites.select("site_id", "price_import", "price_export", "price_gas")
     f = f.join(prices, "site_id", "left")
     p = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("price_import", "price_export", "price_gas")}
     elec = ((F.col("elec_used_t1") + F.col("elec_used_t2")) * p["price_import"]
@@ -144,7 +180,7 @@ def history_cost(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_A
 
 def history_gas(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Gas energy per meter block over the year before ``as_of`` (11.2 kWh per m3)."""
-    m = meter_summarization(spark, base_dir, as_of).select("site_id", "time", "gas_used")
+    m = new_meter_deltas(spark, base_dir, as_of).select("site_id", "time", "gas_used")
     f = _history(m, as_of, ["gas_used"]).na.drop(subset=["gas_used"])
     return scale_measures(f, ["gas_used"], HISTORY_GAS_KWH_PER_M3).select(
         "site_id", "time", F.col("gas_used").alias("gas_kwh"))

@@ -37,13 +37,14 @@ def work_root(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``), so every executor and a restarted
-    driver see it. When the session names none, a folder below the session's
-    warehouse directory (the shared storage the session already uses for
-    tables) is registered as the checkpoint folder.
+    driver see it. A session on one machine may leave it out and gets a folder
+    below its warehouse directory; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_gridlens_checkpoints")
         root = sc.getCheckpointDir()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.timefn import micros
+from gridlens.sources.stores import gathered
 
 DURATION_PATTERN = r"^-?[0-9]+(\.[0-9]+)?s$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -200,8 +201,8 @@ def write_csv_log(rows: DataFrame, out_dir: str, table: str = "meter", time_col:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
     parts = F.split("path", "/")
-    (lines.withColumns({"site": parts.getItem(1), "date": F.regexp_replace(parts.getItem(2), "[.]csv$", "")})
-     .write.mode("append").partitionBy("site", "date").parquet(out_dir))
+    placed = lines.withColumns({"site": parts.getItem(1), "date": F.regexp_replace(parts.getItem(2), "[.]csv$", "")})
+    (gathered(placed, "site", "date").write.mode("append").partitionBy("site", "date").parquet(out_dir))
     return lines
 
 
@@ -215,4 +216,4 @@ def document_export(rows: DataFrame, time_cols: tuple[str, ...] = ("device_time"
 
 def write_documents(docs: DataFrame, out_dir: str) -> None:
     """Write documents as JSON lines, one folder per site."""
-    docs.select("site_id", "doc").write.mode("append").partitionBy("site_id").text(out_dir)
+    gathered(docs.select("site_id", "doc"), "site_id").write.mode("append").partitionBy("site_id").text(out_dir)

@@ -34,16 +34,28 @@ def wide_to_points(rows: DataFrame, fields: list[str], time_col: str = "device_t
             .where(F.col("_value").isNotNull()))
 
 
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows of one output partition together, so that it gets few files however many tasks made them.
+
+    Adaptive execution splits a partition that outgrows its advisory size over several tasks.
+    """
+    return rows.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def _local_day(ts: datetime, tz: str) -> str:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=timezone.utc)
     return ts.astimezone(ZoneInfo(tz)).date().isoformat()
 
 
-def write_by_day(rows: DataFrame, path: str, time_col: str = "device_time", tz: str = LOCAL_TZ) -> None:
-    """Append distinct captures partitioned by the local date of ``time_col`` (column ``day``)."""
-    (rows.dropDuplicates(["seq"]).withColumn("day", local_date(time_col, tz))
-     .write.mode("append").partitionBy("day").parquet(path))
+def write_by_day(rows: DataFrame, path: str, time_col: str = "device_time", tz: str = LOCAL_TZ,
+                 keep_copies: bool = False) -> None:
+    """Append captures partitioned by the local date of ``time_col`` (column ``day``).
+
+    Rows stored twice are written once, unless ``keep_copies`` is set.
+    """
+    rows = rows if keep_copies else rows.dropDuplicates(["seq"])
+    gathered(rows.withColumn("day", local_date(time_col, tz)), "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_time_range(spark: SparkSession, path: str, start: datetime, stop: datetime,
@@ -61,8 +73,8 @@ def value_bucket(value) -> F.Column:
 
 def write_by_bucket(rows: DataFrame, path: str, field: str) -> None:
     """Append distinct captures partitioned by the value bucket of ``field`` (column ``bucket``)."""
-    rows.dropDuplicates(["seq"]).withColumn("bucket", value_bucket(field)).write.mode("append").partitionBy(
-        "bucket").parquet(path)
+    rows = rows.dropDuplicates(["seq"]).withColumn("bucket", value_bucket(field))
+    gathered(rows, "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def read_value_range(spark: SparkSession, path: str, field: str, lo: float, hi: float) -> DataFrame:
@@ -90,10 +102,10 @@ def purge_range(spark: SparkSession, path: str, start: datetime, stop: datetime,
     in_days = F.col("day").isin([F.lit(d).cast("date") for d in hit_days])
     survivors = store.where(in_days & ~F.col(time_col).between(F.lit(start), F.lit(stop)))
     stage = new_work_dir(spark, "purge-stage")
-    survivors.write.partitionBy("day").parquet(stage)
+    gathered(survivors, "day").write.partitionBy("day").parquet(stage)
     staged = spark.read.parquet(stage)
     kept_days = {r[0].isoformat() for r in staged.select("day").distinct().collect()}
-    (staged.select(*store.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(staged.select(*store.columns), "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     empty = spark.createDataFrame([], T.StructType([f for f in store.schema.fields if f.name != "day"]))
     for day in hit_days:
@@ -157,4 +169,4 @@ def feed_messages(rows: DataFrame, measures: list[str], topic_prefix: str = "met
 
 def publish_feed(messages: DataFrame, out_dir: str) -> None:
     """Write each message to the feed sink, a message table partitioned by topic."""
-    messages.write.mode("append").partitionBy("topic").parquet(out_dir)
+    gathered(messages, "topic").write.mode("append").partitionBy("topic").parquet(out_dir)

@@ -4,12 +4,13 @@ import math
 from collections import Counter
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import duck
-from gridlens.plans import control, ingest, profiles, streams, totals
+from gridlens.plans import control, forecast, ingest, profiles, streams, totals
 import reference_decoders as ref
 
 BASE = "sf0.01"
@@ -60,11 +61,19 @@ def test_telegram_rejects_match_reference(spark):
 
 def test_streamed_decisions_match_batch(spark):
     base = data_dir(BASE)
-    batch = control.charge_control(spark, base).select("site_id", "time", F.col("charging").alias("b"))
-    stream = streams.stream_charge_decisions(spark, base).select("site_id", "time", F.col("charging").alias("s"))
+    batch = control.charge_control(spark, base).select(
+        "site_id", "time", F.col("charging").alias("b"), F.col("surplus_w").alias("bw"))
+    stream = streams.stream_charge_decisions(spark, base).select(
+        "site_id", "time", F.col("charging").alias("s"), F.col("surplus_w").alias("sw"))
     joined = batch.join(stream, ["site_id", "time"], "full").toPandas()
     assert joined.b.notna().all() and joined.s.notna().all()
-    assert (joined.b == joined.s).mean() >= 0.999
+    assert (joined.b == joined.s).all()
+    assert np.allclose(joined.bw.astype(float), joined.sw.astype(float), rtol=0, atol=1e-6, equal_nan=True)
+
+
+def test_forecasts_are_issued_before_their_hour(spark):
+    out = forecast.solar_forecast(spark, data_dir(BASE))
+    assert out.count() > 0 and out.where("issued >= hour").count() == 0
 
 
 def test_smoothed_profile_shape(spark):

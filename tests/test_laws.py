@@ -126,6 +126,34 @@ def test_bucket_store_range_read(spark, tmp_path):
     assert "PartitionFilters" in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_files_per_day_do_not_grow_with_tasks(spark, tmp_path):
+    rows = spark.range(0, 20000, 1, 16).select(F.col("id").alias("seq"), F.timestamp_seconds(
+        F.lit(1704103200) + F.col("id") % 10 * 86400).alias("device_time"))
+    ST.write_by_day(rows, str(tmp_path / "few"), keep_copies=True)
+    assert len(list((tmp_path / "few").glob("day=*/*.parquet"))) == 10
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10k")
+    try:
+        ST.write_by_day(rows.withColumn("device_time", F.timestamp_seconds(F.lit(1704103200))), str(tmp_path / "large"),
+                        keep_copies=True)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list((tmp_path / "large").glob("day=*/*.parquet"))) > 1
+
+
+def test_purge_keeps_copies(spark, tmp_path):
+    meter = _meter(spark, "sf0.001")
+    path, start = str(tmp_path / "store"), datetime(2024, 1, 2, 12, tzinfo=timezone.utc)
+    ST.write_by_day(meter.unionByName(meter), path, keep_copies=True)
+    stop = datetime(2024, 1, 3, 12, tzinfo=timezone.utc)
+    assert ST.purge_range(spark, path, start, stop)
+    kept = meter.where(~F.col("device_time").between(F.lit(start), F.lit(stop)))
+    got = spark.read.parquet(path).select(*METER_COLUMNS)
+    want = kept.unionByName(kept).select(*METER_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_purge_leaves_emptied_days_empty(spark, tmp_path):
     path = str(tmp_path / "store")
     meter = _meter(spark)
