@@ -103,7 +103,8 @@ def robust_estimates(rows: DataFrame, staging: Staging, steps: int = 4) -> DataF
     estimates = staging.write(_factor(_shrunk(staging.write(start))))
     for _ in range(steps):
         placed = _placed(rows, estimates)
-        reach = placed.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 1000).alias("reach"))
+        # Written, so that the planner knows how small it is and need not shuffle the documents to join it.
+        reach = staging.write(placed.groupBy(*GROUP).agg(F.percentile_approx("d2", CORE, 1000).alias("reach")))
         core = staging.write(_moments(placed.join(reach, GROUP).where("d2 <= reach")))
         scaled = core.select(*GROUP, "n", *[f"m{i}" for i in range(D)],
                              *[(F.col(f"c{i}{j}") * CONSISTENCY).alias(f"c{i}{j}") for i, j in PAIRS])
