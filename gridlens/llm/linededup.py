@@ -131,15 +131,15 @@ def _links(candidates: DataFrame, similarity: float) -> DataFrame:
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
-                      least_bytes: int = 24, tile: int = TILE) -> DataFrame:
+                      tile: int = TILE) -> DataFrame:
     """``id_col``, ``text`` without repeated lines, ``n_lines`` and ``n_dropped`` of every row.
 
     Lines are linked if they are equal, or if their sets of eight-byte shingles (of
     the lower-cased line) have a Jaccard similarity of at least ``similarity``; of every component
     only the line that comes first by document id and line number stays. MinHash
     bands propose the pairs and find those at the limit with probability 0.97, closer ones
-    almost surely; every proposed pair is verified on the whole line. Lines of fewer than
-    ``least_bytes`` bytes without outer white space are left alone. A null text stays null and has no line. Rows equal
+    almost surely; every proposed pair is verified on the whole line. A line too short for a
+    shingle is linked to equal lines only, and blank lines all stay. A null text stays null and has no line. Rows equal
     in id and text count as one document and are treated alike. Other columns are ignored.
 
     Equal lines are merged before anything is compared, and buckets of more than
@@ -148,13 +148,12 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     staging = Staging(docs.sparkSession, "lines")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("doc", F.struct("id", F.xxhash64("text").alias("h")))
     every = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "text"))
-    long = every.where(F.octet_length(F.btrim("text", F.lit(" \t\x0b\x0c\r"))) >= least_bytes).withColumn("line", F.xxhash64("text"))
+    filled = every.where(F.btrim("text", F.lit(" \t\x0b\x0c\r")) != "").withColumn("line", F.xxhash64("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
-                texts = {x for t in whole.column(0)[at: at + 500].to_pylist() if t for x in t.split(b"\n")
-                         if len(x.strip(b" \t\x0b\x0c\r")) >= least_bytes}
+                texts = {x for t in whole.column(0)[at: at + 500].to_pylist() if t for x in t.split(b"\n") if len(x) >= SHINGLE}
                 texts = [(x, n) for x in texts if len(n := normalised(x)) >= SHINGLE]
                 if texts:
                     bands = band_keys([n for _, n in texts])
@@ -172,11 +171,11 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.xxhash64("band", F.least(mine, j), F.greatest(mine, j)))
     dealt = members.join(large, "band", "left").select("line", F.explode(
         F.when(F.col("tiles").isNull(), F.array("band")).otherwise(pairs)).alias("bucket"))
-    texts = long.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min(F.col("text").cast("binary")).alias("text"))
+    texts = filled.join(members.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min(F.col("text").cast("binary")).alias("text"))
     links = _links(dealt.join(texts, "line").select("bucket", "line", "text"), similarity)
     roots = connected_components(links, staging)
 
-    places = long.select("line", F.struct("doc", "no").alias("place"))
+    places = filled.select("line", F.struct("doc", "no").alias("place"))
     firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     grouped = firsts.join(roots.withColumnRenamed("node", "line"), "line", "left").where("n > 1 or root is not null")
     grouped = staging.write(grouped.select("line", "first", F.coalesce("root", "line").alias("root")))
