@@ -8,8 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import duck
+from helpers import data_dir, duck
 from gridlens.plans import control, forecast, ingest, profiles, streams, totals
 import reference_decoders as ref
 

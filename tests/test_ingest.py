@@ -3,7 +3,7 @@ import math
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from gridlens.functions.telegram import crc16_arc_table
 from gridlens.operators import ingest as I
 from gridlens.plans import ingest

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from gridlens.operators import forecast as FC
 from gridlens.plans import control, files, rollups
 from gridlens.sources import logs as L
