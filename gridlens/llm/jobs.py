@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.crossparse import identify_languages
+from gridlens.llm.divergence import source_divergence
 from gridlens.llm.linededup import deduplicate_lines
 from gridlens.llm.mixing import mixed_order
 from gridlens.llm.ordinal import rate_documents
@@ -15,6 +16,7 @@ from gridlens.llm.outliers import quality_verdicts
 from gridlens.llm.simhash import near_duplicates
 from gridlens.llm.spacedseed import benchmark_leaks
 from gridlens.llm.tokenfile import read_token_blocks, write_token_blocks
+from gridlens.llm.toxicity import toxicity_scores
 from gridlens.llm.unigram import token_counts
 from gridlens.llm.wrapper import extract_main_text
 from gridlens.session import ensure_utc, new_work_dir
@@ -83,3 +85,16 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages found in documents."""
     return benchmark_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document. A third of them, by checksum of the id, is held out from learning."""
+    labels = _table(spark, base_dir, "labels")
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    scores = toxicity_scores(_table(spark, base_dir, "documents"), labels.where(checksum != 1))
+    return scores.select("doc_id", F.coalesce(checksum == 1, F.lit(False)).alias("held_out"), "score", "predicted", "offending")
+
+
+def divergent_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(_table(spark, base_dir, "documents"))
