@@ -31,9 +31,11 @@ def read_csv_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_csv_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Meter readings written as CSV log lines, one file per site and UTC date."""
+    """Lines of the CSV log files that hold the meter readings, one file per site and UTC date."""
     (meter,) = tables(spark, base_dir, "meter_readings")
-    return L.write_csv_log(meter, new_work_dir(spark, "csv-log"))
+    path = new_work_dir(spark, "csv-log")
+    L.write_csv_log(meter, path)
+    return L.csv_log_lines(spark, path)
 
 
 def document_import(spark: SparkSession, base_dir: str) -> DataFrame:

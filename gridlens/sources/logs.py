@@ -10,10 +10,12 @@ output schema, as schema inference always does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.timefn import micros
+from gridlens.session import new_work_dir
 from gridlens.sources.stores import gathered
 
 DURATION_PATTERN = r"^-?[0-9]+(\.[0-9]+)?s$"
@@ -155,55 +157,54 @@ def iso_utc(ts: str | Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
 
 
-def _cell(name: str, dtype: str) -> Column:
-    c = F.col(name)
-    if dtype == "timestamp":
-        return F.coalesce(iso_utc(c), F.lit(""))
-    return F.coalesce(c.cast("string"), F.lit(""))
+def write_csv_log(rows: DataFrame, out_dir: str, time_col: str = "device_time") -> None:
+    """Append readings to the CSV log at ``out_dir``: one file per site and UTC date, with one header.
 
-
-def csv_log_lines(rows: DataFrame, table: str, time_col: str = "device_time") -> DataFrame:
-    """CSV log lines (path, line_no, text): one file per site and UTC date, header first.
-
-    Records are ordered by ``time_col`` then ``seq``; stored copies are written once.
-    """
-    d = rows.dropDuplicates(["seq"]).withColumn("_date", F.date_format(time_col, "yyyy-MM-dd"))
-    path = F.concat_ws("/", F.lit(table), F.col("site_id").cast("string"), F.concat(F.col("_date"), F.lit(".csv")))
-    text = F.concat_ws(",", *[_cell(n, t) for n, t in rows.dtypes])
-    # Line numbers per file come from chunked row numbering, so a busy site-day is not one window partition.
-    from gridlens.functions import series as S
-    from gridlens.functions.timefn import MICROS_PER_HOUR
-
-    keyed = S.with_chunk(d, time_col, MICROS_PER_HOUR)
-    numbered = S.global_row_numbers(keyed, ["site_id", "_date"], [F.col(time_col), F.col("seq")], "_line")
-    body = numbered.select(path.alias("path"), F.col("_line").cast("long").alias("line_no"), text.alias("text"))
-    header = ",".join(n for n, _ in rows.dtypes)
-    heads = body.where(F.col("line_no") == 1).select("path", F.lit(0).cast("long").alias("line_no"),
-                                                     F.lit(header).alias("text"))
-    return heads.unionByName(body)
-
-
-def write_csv_log(rows: DataFrame, out_dir: str, table: str = "meter", time_col: str = "device_time") -> DataFrame:
-    """Append readings to the CSV log store at ``out_dir``; returns the lines written.
-
-    The store holds log lines as (path, line_no, text) rows, the same form the
-    readers take, in one folder per site and date. A file that already has
-    lines gets only new records, numbered after its last line and without a
-    second header.
+    A file is the folder ``site=<id>/date=<date>``, since stores cannot lengthen an object:
+    each append adds a numbered part, and only the first part of a file starts with the
+    header. Records are ordered by ``time_col``, then ``seq``; a reading stored twice is
+    written once. A site's day passes through one task, sorted on disk if need be.
     """
     spark = rows.sparkSession
-    lines = csv_log_lines(rows, table, time_col)
+    placed = rows.dropDuplicates(["seq"]).withColumns({"site": F.col("site_id"), "date": F.date_format(time_col, "yyyy-MM-dd")})
+    parts = _log_parts(spark, out_dir)
+    if parts is None:
+        placed = placed.withColumn("part", F.lit(0))
+    else:
+        touched = placed.select("site", "date").distinct()
+        last = parts.select("site", "date", "part").join(touched, ["site", "date"], "left_semi").groupBy("site", "date").agg(
+            (F.max("part") + 1).alias("part"))
+        placed = placed.join(last, ["site", "date"], "left").withColumn("part", F.coalesce("part", F.lit(0)))
+    stage = new_work_dir(spark, "csv-log-stage")
+    placed.write.parquet(stage)
+    staged = spark.read.schema(placed.schema).parquet(stage)
+    for is_new in (True, False):
+        chosen = staged.where((F.col("part") == 0) == is_new)
+        (chosen.repartition("site", "date").sortWithinPartitions("site", "date", "part", time_col, "seq").write.mode("append")
+         .partitionBy("site", "date", "part").options(header=is_new, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", compression="none")
+         .csv(out_dir))
+
+
+def _log_parts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Lines of all parts of a CSV log, or None if nothing was written yet."""
     try:
-        existing = spark.read.parquet(out_dir).groupBy("path").agg(F.max("line_no").alias("_last"))
-        lines = (lines.join(existing, "path", "left").where(F.col("_last").isNull() | (F.col("line_no") > 0))
-                 .withColumn("line_no", F.col("line_no") + F.coalesce("_last", F.lit(0))).drop("_last"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        return spark.read.schema("value string, site long, date string, part int").text(out_dir)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
             raise
-    parts = F.split("path", "/")
-    placed = lines.withColumns({"site": parts.getItem(1), "date": F.regexp_replace(parts.getItem(2), "[.]csv$", "")})
-    (gathered(placed, "site", "date").write.mode("append").partitionBy("site", "date").parquet(out_dir))
-    return lines
+        return None
+
+
+def csv_log_lines(spark: SparkSession, out_dir: str, table: str = "meter") -> DataFrame:
+    """The lines of a CSV log as they lie on disk: ``path`` (``<table>/<site>/<date>.csv``), ``line_no`` from 0 and ``text``."""
+    lines = _log_parts(spark, out_dir)
+    if lines is None:
+        return spark.createDataFrame([], "path string, line_no long, text string")
+    place = lines.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_id"))
+    order = Window.partitionBy("site", "date").orderBy("part", "_file", "_block", "_id")
+    path = F.concat(F.lit(f"{table}/"), F.col("site").cast("string"), F.lit("/"), F.col("date"), F.lit(".csv"))
+    return place.select(path.alias("path"), (F.row_number().over(order) - 1).cast("long").alias("line_no"), F.col("value").alias("text"))
 
 
 def document_export(rows: DataFrame, time_cols: tuple[str, ...] = ("device_time", "system_time")) -> DataFrame:

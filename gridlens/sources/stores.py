@@ -83,16 +83,51 @@ def read_value_range(spark: SparkSession, path: str, field: str, lo: float, hi:
     return df.where(F.col("bucket").between(int(lo * 10), int(hi * 10)) & F.col(field).between(lo, hi))
 
 
+UNDO = "_purge"  # folder of a store that holds the old days while they are being replaced; readers skip it
+
+
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop path of a folder and its file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the folder above its new place."""
+    (a, fs), (b, _) = _folder(spark, source), _folder(spark, target)
+    fs.mkdirs(b.getParent())
+    if not fs.rename(a, b):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def undo_unfinished_purge(spark: SparkSession, path: str) -> bool:
+    """Put back the days that an interrupted purge had begun to replace. Returns whether there were any."""
+    path = path.rstrip("/")
+    old, fs = _folder(spark, f"{path}/{UNDO}")
+    if not fs.exists(old):
+        return False
+    aside = new_work_dir(spark, "purge-undone")
+    for day in [f.getPath().getName() for f in fs.listStatus(old)]:
+        if fs.exists(_folder(spark, f"{path}/{day}")[0]):
+            move_folder(spark, f"{path}/{day}", f"{aside}/{day}")
+        move_folder(spark, f"{path}/{UNDO}/{day}", f"{path}/{day}")
+    fs.delete(old, False)
+    return True
+
+
 def purge_range(spark: SparkSession, path: str, start: datetime, stop: datetime,
                 time_col: str = "device_time", tz: str = LOCAL_TZ) -> list[str]:
     """Remove rows with start <= time <= stop from a day-partitioned store.
 
-    Only the touched day partitions are rewritten, and rows outside the range
-    are kept exactly as stored (copies included). Survivors are first staged
-    in the shared work folder, so a failure before the final overwrite leaves
-    the store unchanged. Days left without rows are overwritten with an empty
-    file. Returns the touched days.
+    Only the touched day partitions are replaced, and rows outside the range
+    are kept exactly as stored (copies included). The new partitions are written aside
+    first. Then the old ones move into an undo folder as the new ones take their places;
+    a failure moves them back, and after a crash the next purge or
+    :func:`undo_unfinished_purge` does so. Days left without rows stay as an empty
+    partition. Returns the touched days. The work folder must be on the store's file system.
     """
+    path = path.rstrip("/")
+    undo_unfinished_purge(spark, path)
     store = spark.read.parquet(path)
     touched = F.col("day").between(F.lit(_local_day(start, tz)).cast("date"), F.lit(_local_day(stop, tz)).cast("date"))
     hit_days = sorted(r[0].isoformat() for r in store.where(touched & F.col(time_col).between(
@@ -100,17 +135,26 @@ def purge_range(spark: SparkSession, path: str, start: datetime, stop: datetime,
     if not hit_days:
         return []
     in_days = F.col("day").isin([F.lit(d).cast("date") for d in hit_days])
-    survivors = store.where(in_days & ~F.col(time_col).between(F.lit(start), F.lit(stop)))
+    # A reading without a time lies in no range.
+    survivors = store.where(in_days & ~F.coalesce(F.col(time_col).between(F.lit(start), F.lit(stop)), F.lit(False)))
     stage = new_work_dir(spark, "purge-stage")
     gathered(survivors, "day").write.partitionBy("day").parquet(stage)
-    staged = spark.read.parquet(stage)
-    kept_days = {r[0].isoformat() for r in staged.select("day").distinct().collect()}
-    (gathered(staged.select(*store.columns), "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
     empty = spark.createDataFrame([], T.StructType([f for f in store.schema.fields if f.name != "day"]))
+    _, fs = _folder(spark, path)
     for day in hit_days:
-        if day not in kept_days:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+        if not fs.exists(_folder(spark, f"{stage}/day={day}")[0]):
+            empty.write.parquet(f"{stage}/day={day}")
+    try:
+        for day in hit_days:
+            move_folder(spark, f"{path}/day={day}", f"{path}/{UNDO}/day={day}")
+            move_folder(spark, f"{stage}/day={day}", f"{path}/day={day}")
+    except Exception:
+        undo_unfinished_purge(spark, path)
+        raise
+    # Moving the undo folder away settles the purge in one step; it was made above and goes with the removed rows.
+    move_folder(spark, f"{path}/{UNDO}", f"{stage}/{UNDO}")
+    fs.delete(_folder(spark, f"{stage}/{UNDO}")[0], True)
+    spark.catalog.refreshByPath(path)
     return hit_days
 
 

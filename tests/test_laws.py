@@ -36,25 +36,30 @@ def _same_rows(a: pd.DataFrame, b: pd.DataFrame, key: str = "seq"):
 
 
 def test_csv_log_round_trip(spark, tmp_path):
-    meter = _meter(spark, "odd")
-    lines = L.write_csv_log(meter, str(tmp_path / "csv"), table="csv/meter")
-    back = L.read_csv_log(lines).toPandas()
+    meter, out = _meter(spark, "odd"), tmp_path / "csv"
+    L.write_csv_log(meter, str(out))
+    back = L.read_csv_log(L.csv_log_lines(spark, str(out), "csv/meter")).toPandas()
     back["seq"] = back.seq.astype("int64")
     back["site_id"] = back.site_id.astype("int64")
     want = meter.dropDuplicates(["seq"]).toPandas()
     _same_rows(back[METER_COLUMNS], want[METER_COLUMNS])
+    files_on_disk = list(out.glob("site=*/date=*/part=0/*.csv"))
+    days = meter.select("site_id", F.to_date("device_time")).distinct().count()
+    assert len(files_on_disk) == days
+    assert all(f.read_text().splitlines()[0] == ",".join(METER_COLUMNS) for f in files_on_disk)
 
 
 def test_csv_log_append_skips_header(spark, tmp_path):
     meter = _meter(spark)
     out = str(tmp_path / "csv")
-    first = meter.where("seq % 2 = 0")
-    L.write_csv_log(first, out)
+    L.write_csv_log(meter.where("seq % 2 = 0"), out)
+    before = {(r.path, r.line_no): r.text for r in L.csv_log_lines(spark, out).collect()}
     L.write_csv_log(meter.where("seq % 2 = 1"), out)
-    stored = spark.read.parquet(out)
-    assert stored.where("line_no = 0").groupBy("path").count().where("count > 1").count() == 0
-    assert stored.groupBy("path", "line_no").count().where("count > 1").count() == 0
-    assert stored.where("line_no > 0").count() == meter.dropDuplicates(["seq"]).count()
+    stored = {(r.path, r.line_no): r.text for r in L.csv_log_lines(spark, out).collect()}
+    assert before.items() <= stored.items()
+    header = ",".join(METER_COLUMNS)
+    assert all((text == header) == (line == 0) for (_, line), text in stored.items())
+    assert sum(line > 0 for _, line in stored) == meter.dropDuplicates(["seq"]).count()
 
 
 def test_document_round_trip(spark):
@@ -154,6 +159,33 @@ def test_purge_keeps_copies(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("killed", [False, True])
+def test_purge_that_fails_halfway_leaves_every_row(spark, tmp_path, monkeypatch, killed):
+    """The second replaced day fails; if the process dies there, the next purge puts the old days back."""
+    path, meter = str(tmp_path / "store"), _meter(spark)
+    ST.write_by_day(meter, path)
+    before = spark.read.parquet(path).toPandas()
+    span = datetime(2024, 1, 2, tzinfo=timezone.utc), datetime(2024, 1, 5, 12, tzinfo=timezone.utc)
+    moved, move = [], ST.move_folder
+
+    def failing(spark, source, target):
+        moved.append(source)
+        if len(moved) == 4 or killed and len(moved) > 4:
+            raise OSError("disk gone")
+        move(spark, source, target)
+
+    monkeypatch.setattr(ST, "move_folder", failing)
+    with pytest.raises(OSError):
+        ST.purge_range(spark, path, *span)
+    monkeypatch.setattr(ST, "move_folder", move)
+    if killed:
+        assert ST.undo_unfinished_purge(spark, path)
+    _same_rows(spark.read.parquet(path).toPandas(), before)
+    assert ST.purge_range(spark, path, *span)
+    assert spark.read.parquet(path).where(F.col("device_time").between(*map(F.lit, span))).count() == 0
+    assert not ST.undo_unfinished_purge(spark, path)
+
+
 def test_purge_leaves_emptied_days_empty(spark, tmp_path):
     path = str(tmp_path / "store")
     meter = _meter(spark)
