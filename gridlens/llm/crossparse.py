@@ -22,7 +22,7 @@ def _char_codes(alphabet: str) -> np.ndarray:
     """Code of every Unicode character, upper case as lower."""
     codes = np.zeros(0x110000, np.uint8)
     known = {c: i + 2 for i, c in enumerate(alphabet)}
-    for i in range(0x30000):
+    for i in range(len(codes)):
         c = chr(i)
         if c.isalpha():
             codes[i] = known.get(c.lower(), OTHER)

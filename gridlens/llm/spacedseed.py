@@ -86,6 +86,18 @@ class SeedIndex:
                 found.append(np.unique(np.column_stack([item, np.repeat(at[hit], counts) - (place - self.starts[item])]), axis=0))
         return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
 
+    def _passages(self, windows: list[int], width: int, same: np.ndarray) -> list[list[int]]:
+        """First and end of each passage: touching windows are joined as long as the whole still agrees."""
+        found: list[list[int]] = []
+        for at in windows:
+            if not found or at > found[-1][1]:
+                found.append([at, at + width])
+            elif same[at + width] - same[found[-1][0]] >= self.agreement * (at + width - found[-1][0]):
+                found[-1][1] = at + width
+            elif at == found[-1][1]:
+                found.append([at, at + width])
+        return found
+
     def search(self, text: str | None) -> list[tuple[object, int, int, float]]:
         """``(item, first word, words, agreement)`` of every passage that the text shares with an item."""
         ids = np.fromiter((self.numbers.get(w, 0) for w in words_of(text)), np.int64)
@@ -99,8 +111,7 @@ class SeedIndex:
             same = np.concatenate(([0], np.cumsum(theirs[a:b] == ids[a + offset: b + offset])))
             share = (same[width:] - same[:-width]) / width
             good = np.flatnonzero(share >= self.agreement)
-            if len(good):
-                first, last = int(good[0]), int(good[-1]) + width
+            for first, last in self._passages(good.tolist(), width, same):
                 found.append((self.names[item], offset + a + first, last - first, float(same[last] - same[first]) / (last - first)))
         return found
 

@@ -54,9 +54,13 @@ class WordEncoder:
         return found | {words[i]: x.tobytes() for i, x in zip(rest, self._ids([texts[i] for i in rest]))}
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; closing punctuation is encoded apart from the letters before it."""
+        """Encode new words; closing punctuation is encoded apart from the letters before it.
+
+        That needs a last letter that stays one in lower case: a dotted capital I ends in a
+        combining dot there, which belongs to the punctuation.
+        """
         parts = {w: w.rstrip(TAIL) for w in words}
-        split = {w: (core, w[len(core):]) for w, core in parts.items() if core and core != w and core.decode().isalpha()}
+        split = {w: (core, w[len(core):]) for w, core in parts.items() if core and core != w and core.decode().isalpha() and core.decode().lower()[-1].isalpha()}
         wanted = {x for pair in split.values() for x in pair} | {w for w in words if w not in split}
         found = self._encode([w for w in wanted if w not in self.known])
         self.known |= found

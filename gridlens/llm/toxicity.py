@@ -106,7 +106,7 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", sample: int = 6_000, longest: int = 50_000, limit: float = 0.7) -> DataFrame:
+                    label_col: str = "toxic", sample: int = 4_000, longest: int = 50_000, limit: float = 0.7) -> DataFrame:
     """``id_col``, ``score``, ``predicted`` and ``offending`` of every row.
 
     ``labels`` marks documents by id as toxic (1) or not (0); other marks, nulls and
