@@ -183,7 +183,10 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dropped = (places.join(kept, "line").where("place != kept").groupBy("place.doc").agg(F.collect_set("place.no").alias("gone")))
     same = F.col("d.doc.h").eqNullSafe(F.col("g.doc.h")) & F.col("d.doc.id").eqNullSafe(F.col("g.doc.id"))
     lines = F.split("d.text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
+    # The split text is bound once; the numbers of the lines that stay are found by hash.
+    stay = F.transform(F.array(lines), lambda x: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "gone"), lambda i: F.get(x, i)))
+    left = F.get(stay, F.lit(0))
     return rows.alias("d").join(dropped.alias("g"), same, "left").select(
         F.col("d.id").alias(id_col), F.when(F.col("gone").isNull(), F.col("d.text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
