@@ -58,6 +58,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "points": _schema(
         ("site_id", _L), ("_measurement", _S), ("_field", _S), ("_value", _D), ("_time", _TS),
         ("_start", _TS), ("_stop", _TS), ("result", _S)),
+    "hourly_energy": _schema(("seq", _L), ("site_id", _L), ("hour", _TS), ("pv_wh", _D), ("used_wh", _D)),
+    "hourly_forecasts": _schema(
+        ("seq", _L), ("site_id", _L), ("issued_at", _TS), ("hour", _TS), ("clouds", _D), ("irradiance", _D), ("temp", _D)),
     "store_lines": _schema(("path", _S), ("line_no", _L), ("text", _S)),
 }
 
