@@ -12,13 +12,16 @@ that already hold a target row are skipped, which makes reruns add nothing.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.timefn import (BLOCK_MINUTES, BLOCK_ORIGIN, MICROS_PER_MINUTE, block_index, block_start,
                                        closed_blocks, last_block_before)
+from gridlens.session import new_work_dir
 
 K = "_k"
 
@@ -90,13 +93,38 @@ def block_deltas(readings: DataFrame, target: DataFrame | None, measures: list[s
     return _frame(agg, measures, origin, minutes)
 
 
+def _within_days(time_col: str, days: list[date]) -> Column:
+    """Whether a time lies in one of the UTC days, as plain ranges that reach the scan."""
+    ranges: list[list[date]] = []
+    for day in sorted(days):
+        if ranges and day - ranges[-1][1] <= timedelta(days=1):
+            ranges[-1][1] = day
+        else:
+            ranges.append([day, day])
+    bounds = [[datetime.combine(d, time(), timezone.utc) for d in (a, b + timedelta(days=1))] for a, b in ranges]
+    return reduce(or_, [(F.col(time_col) >= F.lit(a)) & (F.col(time_col) < F.lit(b)) for a, b in bounds], F.lit(False))
+
+
 def backfill_means(readings: DataFrame, target: DataFrame | None, measures: list[str], time_col: str,
                    as_of: datetime, budget: int = 10, origin: datetime = BLOCK_ORIGIN,
                    minutes: int = BLOCK_MINUTES) -> DataFrame:
-    """At most ``budget`` new mean blocks per site, newest first; empty blocks use no budget."""
-    rows = block_means(readings, target, measures, time_col, as_of, origin, minutes)
-    w = Window.partitionBy("site_id").orderBy(F.col("block_start").desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= budget).drop("_rank")
+    """At most ``budget`` new mean blocks per site, newest first; empty blocks use no budget.
+
+    The blocks are chosen first, from the times of the readings alone. Then only the days
+    of the chosen blocks are read whole.
+    """
+    spark = readings.sparkSession
+    missing = _candidates(readings.select("site_id", "seq", time_col), target, time_col, as_of, origin, minutes,
+                          [F.count(F.lit(1)).alias("_n")], dedup=False)
+    newest = Window.partitionBy("site_id").orderBy(F.col(K).desc())
+    path = new_work_dir(spark, "backfill-blocks")
+    missing.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= budget).select("site_id", K).write.parquet(path)
+    chosen = spark.read.schema(f"site_id long, {K} long").parquet(path)
+    edges = F.explode(F.array(F.to_date(block_start(K, origin, minutes)), F.to_date(block_start(F.col(K) + 1, origin, minutes))))
+    days = [r.day for r in chosen.select(edges.alias("day")).distinct().collect()]
+    near = readings.select("site_id", "seq", time_col, *measures).where(_within_days(time_col, days))
+    rows = _blocks(near, time_col, origin, minutes).join(chosen, ["site_id", K], "left_semi").dropDuplicates(["site_id", K, "seq"])
+    return _frame(rows.groupBy("site_id", K).agg(*[F.avg(m).alias(m) for m in measures]), measures, origin, minutes)
 
 
 def block_coverage(readings: DataFrame, target: DataFrame | None, time_col: str, as_of: datetime,
@@ -125,8 +153,6 @@ def append_new_blocks(new_rows: DataFrame, target_path: str) -> DataFrame:
     which fixes them (recomputation cannot see the target change) and cuts
     their lineage; the staged table is then appended in one write.
     """
-    from gridlens.session import new_work_dir
-
     spark = new_rows.sparkSession
     stage = new_work_dir(spark, "staged-blocks")
     new_rows.write.parquet(stage)

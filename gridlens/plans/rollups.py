@@ -7,14 +7,14 @@ writing anything.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions import series as S
-from gridlens.functions.timefn import MICROS_PER_DAY, epoch_micros, last_block_before, BLOCK_ORIGIN
+from gridlens.functions.timefn import BLOCK_MINUTES, BLOCK_ORIGIN, MICROS_PER_DAY, epoch_micros, last_block_before
 from gridlens.operators import rollup as R
 from gridlens.operators.measures import GAS_KWH_PER_M3, HISTORY_GAS_KWH_PER_M3, period_energy, scale_measures
 from gridlens.plans.common import DEFAULT_AS_OF, tables
@@ -153,21 +153,37 @@ def _history(rows: DataFrame, as_of: datetime, values: list[str]) -> DataFrame:
     return S.fill_linear(chunked, ["site_id"], [F.col("time")], "_us", values, leading="first", trailing="last")
 
 
-def history_electricity(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Import, export and PV yield per block over the year before ``as_of``."""
+def _year_of_deltas(spark: SparkSession, base_dir: str, as_of: datetime, source: str, blocks_path: str | None) -> DataFrame:
+    """Block deltas of the year before ``as_of``: stored ones if a roll-up table is given, else from that year's readings."""
+    measures, time_col = (METER_MEASURES, "device_time") if source == "meter" else (PV_MEASURES, "reading_time")
+    if blocks_path:
+        return R.history_window(read_target(spark, blocks_path, measures), as_of)
+    readings = (_meter if source == "meter" else _pv)(spark, base_dir)
+    # A block more, so that the first one of the year is whole.
+    since = as_of - timedelta(days=365, minutes=2 * BLOCK_MINUTES)
+    return R.block_deltas(readings.where(F.col(time_col) >= F.lit(since)), None, measures, time_col, as_of)
+
+
+def history_electricity(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        meter_blocks: str | None = None, pv_blocks: str | None = None) -> DataFrame:
+    """Import, export and PV yield per block over the year before ``as_of``.
+
+    The history reports read the tables that ``meter_summarization`` and ``pv_summarization``
+    keep, if their paths are given, and the raw readings of the year otherwise.
+    """
     grid = ["elec_used_t1", "elec_used_t2", "elec_returned_t1", "elec_returned_t2"]
-    m = new_meter_deltas(spark, base_dir, as_of).select("site_id", "time", *grid)
-    p = new_pv_deltas(spark, base_dir, as_of).select("site_id", "time", "total_elec_delivered")
+    m = _year_of_deltas(spark, base_dir, as_of, "meter", meter_blocks).select("site_id", "time", *grid)
+    p = _year_of_deltas(spark, base_dir, as_of, "pv", pv_blocks).select("site_id", "time", "total_elec_delivered")
     values = [*grid, "total_elec_delivered"]
     f = _history(m.join(p, ["site_id", "time"], "full"), as_of, values).na.drop(subset=values)
     return period_energy(f).select("site_id", "time", "from_PV_cum", "from_grid_cum", "to_grid_cum")
 
 
-def history_cost(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def history_cost(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, meter_blocks: str | None = None) -> DataFrame:
     """Electricity and gas cost per meter block over the year before ``as_of``."""
     grid = ["elec_used_t1", "elec_used_t2", "elec_returned_t1", "elec_returned_t2"]
     (sites,) = tables(spark, base_dir, "sites")
-    m = new_meter_deltas(spark, base_dir, as_of).select("site_id", "time", *grid, "gas_used")
+    m = _year_of_deltas(spark, base_dir, as_of, "meter", meter_blocks).select("site_id", "time", *grid, "gas_used")
     f = _history(m, as_of, [*grid, "gas_used"]).na.drop(subset=grid)
     prices = sites.select("site_id", "price_import", "price_export", "price_gas")
     f = f.join(prices, "site_id", "left")
@@ -178,9 +194,9 @@ def history_cost(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_A
     return f.select("site_id", "time", elec.alias("elec_cost"), gas.alias("gas_cost"))
 
 
-def history_gas(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def history_gas(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_AS_OF, meter_blocks: str | None = None) -> DataFrame:
     """Gas energy per meter block over the year before ``as_of`` (11.2 kWh per m3)."""
-    m = new_meter_deltas(spark, base_dir, as_of).select("site_id", "time", "gas_used")
+    m = _year_of_deltas(spark, base_dir, as_of, "meter", meter_blocks).select("site_id", "time", "gas_used")
     f = _history(m, as_of, ["gas_used"]).na.drop(subset=["gas_used"])
     return scale_measures(f, ["gas_used"], HISTORY_GAS_KWH_PER_M3).select(
         "site_id", "time", F.col("gas_used").alias("gas_kwh"))

@@ -212,5 +212,6 @@ def feed_messages(rows: DataFrame, measures: list[str], topic_prefix: str = "met
 
 
 def publish_feed(messages: DataFrame, out_dir: str) -> None:
-    """Write each message to the feed sink, a message table partitioned by topic."""
-    gathered(messages, "topic").write.mode("append").partitionBy("topic").parquet(out_dir)
+    """Append each message to the feed sink, a message table with one folder per UTC day of arrival."""
+    dated = messages.withColumn("day", F.to_date("hour"))
+    gathered(dated, "day").write.mode("append").partitionBy("day").parquet(out_dir)
