@@ -8,13 +8,15 @@ site. Rows that share ``seq`` count once.
 from __future__ import annotations
 
 import bisect
+from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
+from itertools import product
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridlens.functions import series as S
 from gridlens.functions.timefn import (BLOCK_MINUTES, BLOCK_ORIGIN, LOCAL_TZ, MICROS_PER_MINUTE,
@@ -170,107 +172,132 @@ def late_arrivals(meter: DataFrame, origin: datetime = BLOCK_ORIGIN, minutes: in
         F.count(F.lit(1)).alias("n_rows"), F.sum(late.cast("long")).alias("late_rows"))
 
 
-_FOLD_SCHEMA = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("_seg", T.LongType()),
-                             T.StructField("seq", T.LongType()), T.StructField("_kept", T.BooleanType())])
+# Stands for "no reading" among reading times in microseconds.
+NOBODY = -(1 << 63)
+_RESPONSE = "site_id long, _seg long, before long, after long, first long, last long, before_seq long, after_seq long"
+_BORROWED = "site_id long, _seg long, seq long, _us long"
 
 
-def _fold_segments(resolution_us: int):
-    """Greedy keep/drop over partitions sorted by (site, segment, seq).
+def _keep_greedily(kept: list[int], time: int, resolution: int) -> bool:
+    """Add ``time`` to the sorted ``kept`` times unless one of them lies within the resolution."""
+    i = bisect.bisect_left(kept, time - resolution)
+    if i < len(kept) and kept[i] <= time + resolution:
+        return False
+    kept.insert(i, time)
+    return True
 
-    Each segment starts from the neighbours' kept rows near its edges
-    (``_ext``: (seq, time) pairs), which join the kept set once the fold
-    reaches their arrival position. Only the current segment's kept times are
-    held; they are pairwise more than the resolution apart.
+
+def _segment_response(resolution: int):
+    """How a segment answers its neighbours: one row per pair of readings they may have kept near its edges.
+
+    ``before`` and ``after`` are the neighbours' kept readings, ``first`` and ``last`` the segment's own kept
+    readings within reach of them. Only readings linked to an edge by steps within the resolution matter.
+    """
+    def respond(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        site, seg = key
+        # Of readings at one time only the first to arrive can be kept.
+        rows = rows.groupby(["_from", "_us"], as_index=False)["seq"].min()
+        arrival = dict(zip(rows["_us"].tolist(), rows["seq"].tolist()))
+        own, left, right = (np.sort(rows["_us"][x].to_numpy()) for x in
+                            (rows["_from"] == seg, rows["_from"] < seg, rows["_from"] > seg))
+        if not len(own):
+            return pd.DataFrame(columns=[c.split()[0] for c in _RESPONSE.split(", ")])
+        reach_left = left[-1] + resolution if len(left) else NOBODY
+        reach_right = right[0] - resolution if len(right) else -NOBODY
+        gaps = np.flatnonzero(np.diff(own) > resolution)
+        linked = np.concatenate([own[:gaps[0] + 1], own[gaps[-1] + 1:]]) if len(gaps) else own
+        linked = sorted(linked.tolist(), key=arrival.get)
+
+        def felt(time: int) -> int:
+            """A reading beyond an edge has no effect if all readings within its reach arrived before it."""
+            near = own[np.searchsorted(own, time - resolution): np.searchsorted(own, time + resolution, "right")]
+            return time if any(arrival[t] > arrival[time] for t in near.tolist()) else NOBODY
+
+        answers, found = {}, []
+        befores = {t: felt(t) for t in left[left >= own[0] - resolution].tolist()} | {NOBODY: NOBODY}
+        afters = {t: felt(t) for t in right[right <= own[-1] + resolution].tolist()} | {NOBODY: NOBODY}
+        for before, after in product(befores, afters):
+            given = befores[before], afters[after]
+            if given not in answers:
+                kept: list[int] = []
+                for time in sorted([*linked, *(t for t in given if t != NOBODY)], key=arrival.get):
+                    _keep_greedily(kept, time, resolution)
+                mine = [t for t in kept if own[0] <= t <= own[-1]]
+                answers[given] = (mine[0] if mine and mine[0] <= reach_left else NOBODY,
+                                  mine[-1] if mine and mine[-1] >= reach_right else NOBODY)
+            found.append((site, seg, before, after, *answers[given], arrival.get(before), arrival.get(after)))
+        return pd.DataFrame(found, columns=[c.split()[0] for c in _RESPONSE.split(", ")])
+    return respond
+
+
+def _settle_edges(rows: pd.DataFrame) -> pd.DataFrame:
+    """The readings that each segment of one site really meets beyond its edges, from all segments' responses.
+
+    A state is the pair of kept readings left and right of an edge. Walking forward, a state stays
+    if the segments on both sides agree on it; the last edge has one state, and the way back from it is the answer.
     """
-    def fold(batches):
-        current, kept, ext, pos = None, [], [], 0
-        for pdf in batches:
+    states, steps = {(NOBODY, NOBODY)}, []
+    for seg, table in rows.groupby("_seg", sort=True):
+        step = {(last, after): (before, first) for before, after, first, last in
+                zip(*(table[c].tolist() for c in ("before", "after", "first", "last"))) if (before, first) in states}
+        arrival = dict(zip(table["before"], table["before_seq"])) | dict(zip(table["after"], table["after_seq"]))
+        steps.append((seg, step, arrival))
+        states = set(step)
+    state, found = (NOBODY, NOBODY), []
+    for seg, step, arrival in reversed(steps):
+        after, state = state[1], step[state]
+        found += [(rows["site_id"].iloc[0], seg, int(arrival[t]), t) for t in (state[0], after) if t != NOBODY]
+    return pd.DataFrame(found, columns=["site_id", "_seg", "seq", "_us"])
+
+
+def _kept_readings(resolution: int):
+    """Keep or drop readings that come sorted by (site, segment, seq); borrowed ones take part but are not returned."""
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, kept = None, []
+        for batch in batches:
             flags = []
-            for site, seg, seq, t, e in zip(pdf["site_id"].to_numpy(), pdf["_seg"].to_numpy(), pdf["seq"].to_numpy(),
-                                            pdf["_us"].to_numpy(), pdf["_ext"]):
+            for site, seg, time, borrowed in zip(*(batch.column(c).to_pylist() for c in ("site_id", "_seg", "_us", "_borrowed"))):
                 if (site, seg) != current:
-                    current, kept, pos = (site, seg), [], 0
-                    ext = sorted((int(x["seq"]), int(x["t"])) for x in (e if e is not None else []))
-                while pos < len(ext) and ext[pos][0] < seq:
-                    bisect.insort(kept, ext[pos][1])
-                    pos += 1
-                i = bisect.bisect_left(kept, t - resolution_us)
-                if i < len(kept) and kept[i] <= t + resolution_us:
-                    flags.append(False)
-                    continue
-                bisect.insort(kept, int(t))
-                flags.append(True)
-            yield pd.DataFrame({"site_id": pdf["site_id"], "_seg": pdf["_seg"], "seq": pdf["seq"], "_kept": flags})
+                    current, kept = (site, seg), []
+                flags.append(_keep_greedily(kept, time, resolution) and not borrowed)
+            yield batch.filter(pa.array(flags, pa.bool_())).select(METER_COLUMNS)
     return fold
 
 
-def _written(df: DataFrame, purpose: str) -> DataFrame:
-    from gridlens.session import new_work_dir
-
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def dedup_tolerance(meter: DataFrame, resolution_seconds: float = 5.0, segment_seconds: int = 86_400,
-                    stats: dict | None = None) -> DataFrame:
+def dedup_tolerance(meter: DataFrame, resolution_seconds: float = 5.0, segment_seconds: int = 86_400) -> DataFrame:
     """Greedy de-duplication in arrival order within a time resolution (inclusive).
 
     A reading is dropped when an already kept reading of its site lies within
-    the resolution. Each site's readings are cut into time segments (at least
-    the resolution wide), so a reading can only meet readings of its own and
-    the two neighbouring segments. Segments are folded in parallel in arrival
-    order; then each segment receives the neighbours' kept readings that lie
-    within the resolution of its edges (at most one per edge, as kept readings
-    are more than the resolution apart) and is folded again if they changed,
-    until nothing changes. The greedy rule has a unique solution (by induction
-    on arrival order) and every fixpoint satisfies it, so the result is exact;
-    no segment or island is ever gathered in one place.
+    the resolution. Each site's readings are cut into time segments wider than
+    the resolution, so a segment depends on at most one kept reading beyond each
+    edge. Where readings on both sides of an edge are that close, the segments
+    first work out, in parallel, their answer to every reading that a neighbour may
+    keep there; one pass over these answers per site settles all edges. Then all
+    segments are decided in parallel. The work takes the same three steps for any
+    history, and the result is that of one loop over the site's readings: the greedy
+    rule has a single solution, and segments that agree on their edges form it.
+    Copies of a reading count once; readings without a device time are left out.
     """
     res = int(round(resolution_seconds * MICROS_PER_SECOND))
     width = max(int(segment_seconds) * MICROS_PER_SECOND, res + 1)
-    d = meter.dropDuplicates(["site_id", "seq"]).withColumn("_us", micros("device_time"))
-    d = _written(d.withColumn("_seg", F.floor(F.col("_us") / F.lit(width)).cast("long")), "dedup-rows")
-    start = F.col("_seg") * F.lit(width)
-    # Readings that can meet a reading of the previous or the next segment.
-    edges = d.select("site_id", "seq", "_us", "_seg", F.explode(F.array(
-        F.when(F.col("_us") < start + F.lit(res), F.col("_seg") - 1),
-        F.when(F.col("_us") + F.lit(res) >= start + F.lit(width), F.col("_seg") + 1))).alias("_to")).where(
-        F.col("_to").isNotNull())
-    edges = _written(edges, "dedup-edges")
-    ext_type = "array<struct<seq: bigint, t: bigint>>"
-    keys = d.select("site_id", "_seg").distinct()
-    inputs = keys.select("site_id", "_seg", F.lit(None).cast(ext_type).alias("_ext"))
-
-    def fold(segments: DataFrame) -> DataFrame:
-        rows = d.join(segments, ["site_id", "_seg"]).select("site_id", "_seg", "seq", "_us", "_ext")
-        ordered = rows.repartition("site_id", "_seg").sortWithinPartitions("site_id", "_seg", "seq")
-        return ordered.mapInPandas(_fold_segments(res), _FOLD_SCHEMA)
-
-    rounds = [_written(fold(inputs).withColumn("_round", F.lit(0)), "dedup-round")]
-    while True:
-        status = reduce(DataFrame.unionByName, rounds).join(edges.select("site_id", "seq").distinct(), ["site_id", "seq"],
-                                                            "left_semi")
-        latest = status.groupBy("site_id", "seq").agg(F.max_by("_kept", "_round").alias("_kept"))
-        kept_edges = edges.join(latest.where("_kept"), ["site_id", "seq"])
-        proposed = kept_edges.groupBy("site_id", F.col("_to").alias("_seg")).agg(
-            F.sort_array(F.collect_list(F.struct("seq", F.col("_us").alias("t")))).alias("_ext"))
-        proposed = keys.join(proposed, ["site_id", "_seg"], "left")
-        used = inputs.select("site_id", "_seg", F.col("_ext").alias("_used"))
-        changed = _written(proposed.join(used, ["site_id", "_seg"]).where(~F.col("_ext").eqNullSafe(F.col("_used")))
-                           .select("site_id", "_seg", "_ext"), "dedup-changed")
-        if changed.isEmpty():
-            break
-        rounds.append(_written(fold(changed).withColumn("_round", F.lit(len(rounds))), "dedup-round"))
-        inputs = _written(proposed, "dedup-inputs")
-    if stats is not None:
-        stats["rounds"] = len(rounds)
-    # Each segment's answer is its latest fold: pick it through a small (site, segment, round) table.
-    everything = reduce(DataFrame.unionByName, rounds)
-    last = reduce(DataFrame.unionByName, [r.select("site_id", "_seg", "_round").distinct() for r in rounds]).groupBy(
-        "site_id", "_seg").agg(F.max("_round").alias("_round"))
-    final = everything.where("_kept").join(last, ["site_id", "_seg", "_round"], "left_semi")
-    return d.join(final, ["site_id", "_seg", "seq"], "left_semi").select(*METER_COLUMNS)
+    d = meter.select(*METER_COLUMNS, micros("device_time").alias("_us")).where("_us is not null")
+    d = d.withColumn("_seg", F.floor(F.col("_us") / F.lit(width)).cast("long"))
+    start, own = F.col("_seg") * F.lit(width), F.col("_seg")
+    near = F.array_compact(F.array(own, F.when(F.col("_us") < start + F.lit(res), own - 1),
+                                   F.when(F.col("_us") + F.lit(res) >= start + F.lit(width), own + 1)))
+    seen = d.select("site_id", "seq", "_us", own.alias("_from"), F.explode(near).alias("_seg"))
+    # Edges with readings on both sides that lie within the resolution of each other.
+    edge, left = F.greatest("_from", "_seg").alias("edge"), F.col("_from") < F.col("_seg")
+    close = seen.where("_from <> _seg").groupBy("site_id", edge).agg(
+        F.max(F.when(left, F.col("_us"))).alias("lo"), F.min(F.when(~left, F.col("_us"))).alias("hi")).where(
+        F.col("hi") - F.col("lo") <= res)
+    joined = close.select("site_id", F.explode(F.array(F.col("edge") - 1, F.col("edge"))).alias("_seg")).distinct()
+    responses = seen.join(joined, ["site_id", "_seg"], "left_semi").groupBy("site_id", "_seg").applyInPandas(
+        _segment_response(res), _RESPONSE)
+    borrowed = responses.groupBy("site_id").applyInPandas(_settle_edges, _BORROWED)
+    rows = d.withColumn("_borrowed", F.lit(False)).unionByName(borrowed.withColumn("_borrowed", F.lit(True)), True)
+    ordered = rows.repartition("site_id", "_seg").sortWithinPartitions("site_id", "_seg", "seq")
+    return ordered.mapInArrow(_kept_readings(res), meter.select(*METER_COLUMNS).schema)
 
 
 def reduce_polls(meter: DataFrame, mode: str = "mean") -> DataFrame:

@@ -225,6 +225,27 @@ def test_dedup_tolerance_matches_brute_force(spark, segment_seconds):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("late", [0, 12])
+def test_dedup_tolerance_over_unbroken_readings(spark, late):
+    """Readings without a pause longer than the resolution: every segment depends on the one before it, or after it."""
+    from gridlens.operators.sequences import dedup_tolerance
+    rng = np.random.default_rng(late)
+    rows, want = [], []
+    for site in (1, 2, 3):
+        times = np.cumsum(rng.integers(1, 4, 400)) if site > 1 else np.arange(400)
+        arrived = times[np.argsort(np.arange(400) + rng.integers(0, late + 1, 400), kind="stable")].tolist()
+        kept = []
+        for i, t in enumerate(arrived):
+            rows.append((site * 1000 + i, site, t))
+            if all(abs(t - k) > 5 for k in kept):
+                kept.append(t)
+                want.append(site * 1000 + i)
+    meter = spark.createDataFrame(rows + rows[:50], "seq long, site_id long, t long").withColumn("device_time", F.timestamp_seconds("t"))
+    meter = _meter(spark, "sf0.001").limit(0).unionByName(meter.drop("t"), allowMissingColumns=True)
+    for width in (6, 20, 90):
+        assert sorted(r.seq for r in dedup_tolerance(meter, 5.0, width).select("seq").collect()) == sorted(want)
+
+
 def test_charge_control_matches_brute_force(spark):
     base = data_dir("odd")
     got = control.charge_control(spark, base).toPandas()
