@@ -3,16 +3,15 @@
 Each weather response carries hourly cloud cover for the site's location.
 An irradiance proxy combines the sun's elevation (from latitude, longitude
 and time) with a cloud attenuation factor. A per-site gain maps the proxy to
-energy: least squares through the origin, fitted from aggregates of
-(proxy, realised hourly PV energy) pairs, with a fleet-wide gain for sites
-that have no history yet. All of it is built-in expressions and aggregates.
+energy: least squares through the origin, fitted on the days before each
+forecast, with a fleet-wide gain for sites that have no history yet. All of it is built-in expressions and aggregates.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.sources.tables import pv_time
@@ -66,30 +65,37 @@ def realised_hourly_pv(pv: DataFrame) -> DataFrame:
         F.avg("actual_elec_delivered").alias("pv_wh"))
 
 
-def fit_gains(pairs: DataFrame) -> DataFrame:
-    """Least-squares gain through the origin per site, plus the fleet gain (site_id null)."""
-    stats = pairs.where(F.col("pv_wh").isNotNull()).groupBy("site_id").agg(
-        F.sum(F.col("proxy") * F.col("pv_wh")).alias("sxy"), F.sum(F.col("proxy") * F.col("proxy")).alias("sxx"),
-        F.count(F.lit(1)).alias("n"))
-    fleet = stats.agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"), F.sum("n").alias("n")).select(
-        F.lit(None).cast("long").alias("site_id"), "sxy", "sxx", "n")
-    both = stats.unionByName(fleet)
-    return both.select("site_id", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).alias("gain"), "n")
+def gains_by_day(latest: DataFrame, realised: DataFrame) -> DataFrame:
+    """Least-squares gain through the origin per site and day of issue, from the days before it only.
 
-
-def predict(forecasts: DataFrame, gains: DataFrame) -> DataFrame:
-    """Predicted PV energy per forecast hour; sites without history use the fleet gain."""
-    site = gains.where(F.col("site_id").isNotNull()).select("site_id", F.col("gain").alias("site_gain"))
-    fleet = gains.where(F.col("site_id").isNull()).select(F.col("gain").alias("fleet_gain"))
-    g = forecasts.join(site, "site_id", "left").join(F.broadcast(fleet), how="left")
-    gain = F.coalesce("site_gain", "fleet_gain")
-    return g.select("site_id", "hour", "issued", "clouds", "proxy", (F.col("proxy") * gain).alias("predicted_wh"))
+    Rows without ``site_id`` hold the gain of the whole fleet. A site and day is one
+    row of sums, so the running sums pass over days, not readings.
+    """
+    day = F.col("day")
+    sums = [F.sum(F.col("proxy") * F.col("pv_wh")).alias("sxy"), F.sum(F.col("proxy") * F.col("proxy")).alias("sxx")]
+    known = latest.join(realised, ["site_id", "hour"]).where("pv_wh is not null").groupBy(
+        "site_id", F.to_date("hour").alias("day")).agg(*sums)
+    asked = latest.select("site_id", F.to_date("issued").alias("day"), F.lit(0.0).alias("sxy"), F.lit(0.0).alias("sxx"))
+    days = known.unionByName(asked).groupBy("site_id", "day").agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"))
+    fleet = days.groupBy("day").agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx")).withColumn("site_id", F.lit(None).cast("long"))
+    before = Window.partitionBy("site_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    sxy, sxx = F.sum("sxy").over(before), F.sum("sxx").over(before)
+    return days.unionByName(fleet).select("site_id", "day", F.when(sxx > 0, sxy / sxx).alias("gain"))
 
 
 def solar_forecast(weather: DataFrame, pv: DataFrame) -> DataFrame:
-    """Forecast PV energy per site and hour from the latest forecast for that hour."""
+    """Forecast PV energy per site and hour from the latest forecast for that hour.
+
+    A prediction uses only yields of days that had ended when its forecast was
+    issued. Sites without such history use the fleet's gain; before the fleet
+    has any, the prediction is null. The realised energy stands beside it where known.
+    """
     latest = latest_forecasts(forecast_hours(weather))
     realised = realised_hourly_pv(pv)
-    gains = fit_gains(latest.join(realised, ["site_id", "hour"]))
-    out = predict(latest, gains)
-    return out.join(realised, ["site_id", "hour"], "left")
+    gains = gains_by_day(latest, realised)
+    own = gains.where("site_id is not null").withColumnRenamed("gain", "own_gain")
+    fleet = gains.where("site_id is null").select("day", F.col("gain").alias("fleet_gain"))
+    predicted = F.col("proxy") * F.coalesce("own_gain", "fleet_gain")
+    out = latest.withColumn("day", F.to_date("issued")).join(own, ["site_id", "day"], "left").join(fleet, "day", "left")
+    return out.select("site_id", "hour", "issued", "clouds", "proxy", predicted.alias("predicted_wh")).join(
+        realised, ["site_id", "hour"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import ingest as I
 from gridlens.plans.common import tables
 from gridlens.session import ensure_utc, new_work_dir
-from gridlens.sources.tables import METER_COLUMNS, PV_COLUMNS, read_table, stream_table
+from gridlens.sources.tables import FILES_PER_BATCH, METER_COLUMNS, PV_COLUMNS, read_table, stream_table
 from gridlens.streaming.loggers import Output, run_logger
 
 _WITH_DAY = ["day"]
@@ -42,11 +42,15 @@ def _loggers(spark: SparkSession, base_dir: str) -> dict:
 
 
 def start_logger(spark: SparkSession, base_dir: str, kind: str, out_dir: str, checkpoint: str,
-                 available_now: bool = True, processing_time: str | None = None):
-    """Start the ``kind`` logger (meter, fronius, sma, weather) reading ``base_dir``."""
+                 available_now: bool = True, processing_time: str | None = None,
+                 max_files_per_trigger: int | None = FILES_PER_BATCH):
+    """Start the ``kind`` logger (meter, fronius, sma, weather) reading ``base_dir``.
+
+    With the folders of an earlier run it goes on where that one stopped.
+    """
     ensure_utc(spark)
     table, pick, decode, outputs = _loggers(spark, base_dir)[kind]
-    source = pick(stream_table(spark, base_dir, table))
+    source = pick(stream_table(spark, base_dir, table, max_files_per_trigger))
     return run_logger(source, decode, outputs, out_dir, checkpoint, available_now, processing_time)
 
 

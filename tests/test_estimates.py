@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from helpers import data_dir, duck
+from helpers import assert_frames_match, data_dir, duck
 from gridlens.plans import control, forecast, ingest, profiles, streams, totals
 import reference_decoders as ref
 
@@ -75,20 +75,37 @@ def test_forecasts_are_issued_before_their_hour(spark):
     assert out.count() > 0 and out.where("issued >= hour").count() == 0
 
 
-def test_smoothed_profile_shape(spark):
-    out = profiles.smoothed_profile(spark, data_dir(BASE)).toPandas()
-    assert len(out) > 0
-    assert (out.time.dt.second == 0).all()
-    for _, g in out.groupby(["site_id", "day"]):
-        minutes = (g.time.sort_values().diff().dropna().dt.total_seconds() / 60)
-        assert (minutes == 5).all()
+def _smoothed_day(day: pd.DataFrame) -> pd.DataFrame:
+    """The smoothed profile of one site and day, from its aligned readings within the meter's span."""
+    rows = day.sort_values("time").set_index("time")[["actual_elec_used", "actual_elec_returned", "actual_elec_delivered"]]
+    minutes = rows.astype(float).interpolate("linear", limit_direction="forward").bfill().resample("60s").mean()
+    power = pd.DataFrame({"from_PV": minutes.actual_elec_delivered / 1000, "from_grid": minutes.actual_elec_used,
+                          "to_grid": minutes.actual_elec_returned})
+    power["to_consumers"] = power.from_PV + power.from_grid - power.to_grid
+    return power.rolling(10).mean().bfill().iloc[::-5].reset_index()
+
+
+def test_smoothed_profile_matches_pandas(spark):
+    base = data_dir(BASE)
+    got = profiles.smoothed_profile(spark, base).toPandas()
+    meter = pd.read_parquet(f"{base}/meter_readings.parquet").rename(columns={"device_time": "time"})
+    pv = pd.read_parquet(f"{base}/pv_readings.parquet")
+    pv["time"] = pv.device_time.fillna(pv.system_response_time)
+    meter, pv = (x[x.time.notna()].sort_values("seq").drop_duplicates(["site_id", "time"], keep="last") for x in (meter, pv))
+    rows = meter.merge(pv, on=["site_id", "time"], how="outer", suffixes=("", "_pv"))
+    for frame in (rows, meter):
+        frame["day"] = frame.time.dt.tz_convert("Europe/Amsterdam").dt.date
+    rows = rows.merge(meter.groupby(["site_id", "day"]).time.agg(["min", "max"]).reset_index(), on=["site_id", "day"])
+    rows = rows[(rows.time > rows["min"]) & (rows.time < rows["max"])]
+    want = pd.concat([_smoothed_day(g).assign(site_id=site, day=day) for (site, day), g in rows.groupby(["site_id", "day"])])
+    assert len(want) > 100
+    assert_frames_match(got, want[got.columns], ["site_id", "time"])
 
 
 def test_clock_skew_median_exact_on_bracket_path(spark):
     from gridlens.operators.monitoring import meter_clock_skew
     from gridlens.plans import monitoring
     from gridlens.sources.tables import read_table
-    from helpers import assert_frames_match
     base = data_dir("sf0.1")
-    bracketed = meter_clock_skew(read_table(spark, base, "meter_readings"), small_group=0).toPandas()
+    bracketed = meter_clock_skew(read_table(spark, base, "meter_readings")).toPandas()
     assert_frames_match(bracketed, duck(base, monitoring.METER_CLOCK_SKEW_SQL), ["site_id", "day"])

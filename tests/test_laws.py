@@ -268,20 +268,23 @@ def test_charging_hours_total_matches_decisions(spark):
     assert abs(hours.on_seconds.sum() - on) < 1e-6
 
 
-def test_solar_forecast_beats_mean_on_held_out_hours(spark):
+def test_solar_forecast_beats_mean_and_knows_no_future(spark):
     base = data_dir("sf0.1")
-    weather = read_table(spark, base, "weather_log")
-    pv = read_table(spark, base, "pv_readings")
-    latest = FC.latest_forecasts(FC.forecast_hours(weather))
-    realised = FC.realised_hourly_pv(pv)
-    pairs = latest.join(realised, ["site_id", "hour"]).withColumn("_test", F.xxhash64("site_id", "hour") % 4 == 0)
-    gains = FC.fit_gains(pairs.where(~F.col("_test")))
-    test = FC.predict(pairs.where("_test").select("site_id", "hour", "issued", "clouds", "proxy"), gains).join(
-        realised, ["site_id", "hour"]).toPandas()
-    train_mean = pairs.where(~F.col("_test")).agg(F.avg("pv_wh")).first()[0]
-    model_err = ((test.predicted_wh - test.pv_wh) ** 2).mean()
-    mean_err = ((train_mean - test.pv_wh) ** 2).mean()
-    assert len(test) > 5 and model_err < mean_err
+    weather, pv = read_table(spark, base, "weather_log"), read_table(spark, base, "pv_readings")
+    got = FC.solar_forecast(weather, pv).toPandas()
+    test = got[got.pv_wh.notna() & got.predicted_wh.notna()]
+    mean_err = ((test.pv_wh.mean() - test.pv_wh) ** 2).mean()
+    assert len(test) > 5 and ((test.predicted_wh - test.pv_wh) ** 2).mean() < mean_err
+    # Yields from the middle day on are changed; what was predicted until then stays.
+    cut = got.issued.sort_values().iloc[len(got) // 2].floor("D")
+    changed = pv.withColumn("actual_elec_delivered", F.when(F.coalesce("device_time", "system_response_time") < F.lit(cut), F.col(
+        "actual_elec_delivered")).otherwise(7.0))
+    again = FC.solar_forecast(weather, changed).toPandas()
+    both = got.merge(again, on=["site_id", "hour"])
+    early = both[both.issued_x < cut + pd.Timedelta(days=1)]
+    assert len(both) == len(got) and early.predicted_wh_x.notna().any()
+    assert np.allclose(early.predicted_wh_x, early.predicted_wh_y, equal_nan=True)
+    assert not np.allclose(both.predicted_wh_x, both.predicted_wh_y, equal_nan=True)
 
 
 def test_feed_messages_match_pandas(spark):
