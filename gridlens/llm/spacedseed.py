@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # every stretch of 10 to 16 words of which at most a fifth were substituted.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5), (0, 1, 2, 3, 7), (0, 3, 5, 6, 7))
 SHORTEST = 10
+# Items of five to nine words are looked up by their first five words and must agree in full.
+FIRST_WORDS = (0, 1, 2, 3, 4)
 # Characters of benchmark text held in every worker at once; more are searched block by block.
 BLOCK_CHARS = 16_000_000
 # Seed hits that are expanded to alignments at once.
@@ -52,7 +54,7 @@ class SeedIndex:
     """Benchmark items as word numbers, with the sorted seed hashes of every mask."""
 
     def __init__(self, items: list[tuple[object, str | None]], window: int, agreement: float):
-        texts = [(name, words) for name, text in items if len(words := words_of(text)) >= SHORTEST]
+        texts = [(name, words) for name, text in items if len(words := words_of(text)) >= len(FIRST_WORDS)]
         self.names = [name for name, _ in texts]
         self.window, self.agreement = window, agreement
         self.numbers: dict[str, int] = {}
@@ -65,16 +67,22 @@ class SeedIndex:
         for mask in MASKS:
             at, key = _first_of_runs(*_keys(flat, mask))
             order = np.argsort(key, kind="stable")
-            self.seeds.append((key[order], at[order]))
+            self.seeds.append((mask, key[order], at[order]))
+        at, key = _keys(flat, FIRST_WORDS)
+        short = np.isin(at, [start for start, item in zip(self.starts, self.items) if len(item) < SHORTEST])
+        order = np.argsort(key[short], kind="stable")
+        self.seeds.append((FIRST_WORDS, key[short][order], at[short][order]))
 
     def _alignments(self, ids: np.ndarray) -> np.ndarray:
         """Distinct (item, offset of the item's first word in the document) with a seed hit."""
         found = []
-        for mask, (keys, places) in zip(MASKS, self.seeds):
+        for mask, keys, places in self.seeds:
+            if not len(keys):
+                continue
             at, key = _keys(ids, mask)
             lo, hi = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
             at, key, lo, hi = (x[hi > lo] for x in (at, key, lo, hi))
-            if len(at) > 1:
+            if len(at) > 1 and mask != FIRST_WORDS:
                 first = np.isin(at, _first_of_runs(at, key)[0])
                 at, lo, hi = at[first], lo[first], hi[first]
             parts = np.cumsum(hi - lo) // EXPANDED
@@ -110,7 +118,7 @@ class SeedIndex:
                 continue
             same = np.concatenate(([0], np.cumsum(theirs[a:b] == ids[a + offset: b + offset])))
             share = (same[width:] - same[:-width]) / width
-            good = np.flatnonzero(share >= self.agreement)
+            good = np.flatnonzero(share >= (self.agreement if len(theirs) >= SHORTEST else 1.0))
             for first, last in self._passages(good.tolist(), width, same):
                 found.append((self.names[item], offset + a + first, last - first, float(same[last] - same[first]) / (last - first)))
         return found
@@ -124,9 +132,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Columns: ``id_col``, ``item_col``, ``start`` (its first word in the document),
     ``n_words`` and ``agreement``. A passage is a stretch of ``window`` words (or a
     whole shorter item) of which at least the share ``agreement`` equals the item's
-    words at the same places, widened while that holds. Items of fewer than ten
-    words are too short to be evidence and are not searched. Null and empty texts hold
-    no passage; repeated rows and items are each reported; other columns are ignored.
+    words at the same places, widened while that holds. Items of five to nine words
+    must occur word for word; shorter ones are everyday phrases and no evidence. Null
+    and empty texts hold no passage; repeated rows and items are each reported; other
+    columns are ignored.
 
     Documents are read in place, without a shuffle. Workers hold one block of the
     benchmark at a time, so its size is bounded by ``block_chars`` whatever the
