@@ -10,7 +10,9 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 from itertools import product
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -55,19 +57,18 @@ def counter_steps(meter: DataFrame) -> DataFrame:
 
 def counter_drops(meter: DataFrame, pv: DataFrame) -> DataFrame:
     """Readings where a cumulative counter falls below its previous non-null value."""
-    def long(df: DataFrame, time: Column, counters: list[str]) -> DataFrame:
-        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in counters]))
-        return df.select("site_id", "seq", time.alias("time"), pairs.alias("p")).select(
-            "site_id", "seq", "time", "p.counter", "p.value").where(F.col("value").isNotNull())
-
-    both = long(meter, F.col("device_time"), METER_COUNTERS).unionByName(
-        long(pv, pv_time(), ["total_elec_delivered"]))
-    keys = ["site_id", "counter"]
-    d = S.distinct_in_chunks(both, keys, "time")
-    p = S.previous_values(d, keys, [F.col("time"), F.col("seq")], ["time", "value"])
-    return p.where(F.col("_has_prev") & (F.col("value") < F.col("prev_value"))).select(
-        "site_id", "counter", "time", "seq", F.col("prev_time").alias("previous_time"),
-        F.col("prev_value").alias("previous_value"), "value")
+    def drops(df: DataFrame, time: Column, counters: list[str]) -> DataFrame:
+        # A copy never lies below the reading it repeats, so copies need no removal.
+        rows = S.in_chunks(df.select("site_id", "seq", time.alias("time"), *counters), SITE, "time")
+        p = S.previous_known(rows, SITE, [F.col("time"), F.col("seq")], "time", counters)
+        fell = {c: F.col(c) < F.col(f"prev_{c}.v") for c in counters}
+        found = F.array(*[F.when(fell[c], F.struct(
+            F.lit(c).alias("counter"), F.col(f"prev_{c}.x").alias("previous_time"), F.col(f"prev_{c}.v").alias("previous_value"),
+            F.col(c).alias("value"))) for c in counters])
+        return p.where(reduce(or_, fell.values())).select("site_id", "time", "seq", F.explode(F.array_compact(found)).alias("d")).select(
+            "site_id", "d.counter", "time", "seq", "d.previous_time", "d.previous_value", "d.value")
+
+    return drops(meter, F.col("device_time"), METER_COUNTERS).unionByName(drops(pv, pv_time(), ["total_elec_delivered"]))
 
 
 def polling_gaps(meter: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
