@@ -129,20 +129,29 @@ def backfill_means(readings: DataFrame, target: DataFrame | None, measures: list
 
 def block_coverage(readings: DataFrame, target: DataFrame | None, time_col: str, as_of: datetime,
                    origin: datetime = BLOCK_ORIGIN, minutes: int = BLOCK_MINUTES) -> DataFrame:
-    """One row per site and grid block: distinct source rows and faulty/closed/todo status."""
+    """One row per site and grid block: distinct source rows and faulty/closed/todo status.
+
+    Only blocks with readings are counted, joined and sorted. Each of them then yields itself and
+    the empty blocks up to the site's next one, so the grid, which can be far larger than the
+    readings, is never shuffled.
+    """
     last = last_block_before(as_of, origin, minutes)
-    first = readings.groupBy("site_id").agg(F.min(time_col).alias("_first"))
-    started = first.withColumn("_from", block_index("_first", origin, minutes)).where(F.col("_from") <= last)
-    grid = started.select("site_id", F.explode(F.sequence("_from", F.lit(last))).alias(K))
-    counts = (_blocks(readings.select("site_id", "seq", time_col), time_col, origin, minutes)
-              .dropDuplicates(["site_id", K, "seq"]).groupBy("site_id", K).agg(F.count(F.lit(1)).alias("source_rows")))
-    g = grid.join(counts, ["site_id", K], "left").withColumn("source_rows", F.coalesce("source_rows", F.lit(0)))
+    rows = _blocks(readings.select("site_id", "seq", time_col), time_col, origin, minutes).where(F.col(K) <= last)
+    counts = (rows.withColumn("_starts", block_index(time_col, origin, minutes) == F.col(K)).repartition("site_id", K)
+              .dropDuplicates(["site_id", K, "seq"]).groupBy("site_id", K)
+              .agg(F.count(F.lit(1)).alias("_n"), F.max("_starts").alias("_starts")))
+    status = F.lit("todo")
     if target is not None:
-        g = g.join(stored_blocks(target, origin, minutes).withColumn("_stored", F.lit(True)), ["site_id", K], "left")
-    else:
-        g = g.withColumn("_stored", F.lit(None).cast("boolean"))
-    status = (F.when(F.col("source_rows") == 0, "faulty").when(F.col("_stored"), "closed").otherwise("todo"))
-    framed = _frame(g.withColumn("status", status), ["source_rows", "status"], origin, minutes)
+        counts = counts.join(stored_blocks(target, origin, minutes).withColumn("_stored", F.lit(True)), ["site_id", K], "left")
+        status = F.when(F.col("_stored"), "closed").otherwise(status)
+    site = Window.partitionBy("site_id").orderBy(K)
+    # A site's first reading on an edge also ends the block before it, where the grid has not begun.
+    known = counts.withColumns({"_next": F.coalesce(F.lead(K).over(site), F.lit(last + 1)), "_earlier": F.lag(K).over(site)}).where(
+        F.col("_starts") | F.col("_earlier").isNotNull())
+    grid = known.withColumnRenamed(K, "_known").withColumn(K, F.explode(F.sequence("_known", F.col("_next") - 1)))
+    counted = F.col(K) == F.col("_known")
+    grid = grid.withColumns({"source_rows": F.when(counted, F.col("_n")).otherwise(0), "status": F.when(counted, status).otherwise("faulty")})
+    framed = _frame(grid, ["source_rows", "status"], origin, minutes)
     return framed.select("site_id", "block_start", "block_end", "source_rows", "status")
 
 

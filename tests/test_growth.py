@@ -2,7 +2,9 @@
 
 from datetime import datetime, timedelta, timezone
 
-from gridlens.operators import sequences
+import pytest
+
+from gridlens.operators import rollup, sequences
 from gridlens.sources.tables import METER_MEASURES, SCHEMAS
 
 T0 = datetime(2024, 1, 1, 12, tzinfo=timezone.utc)
@@ -42,3 +44,14 @@ def test_counter_drops_shuffles_readings_not_single_counters(spark):
     drops = sequences.counter_drops(meter(spark, [(1, 0, 9.0)]), pv)
     above = steps_above(drops, "Generate")
     assert above and not any(step.startswith("Exchange") for steps in above for step in steps)
+
+
+@pytest.mark.parametrize("first_minute", [0, 3])
+def test_block_coverage_shuffles_readings_not_the_grid(spark, first_minute):
+    rows = meter(spark, [(1, first_minute / 60, 1.0), (2, 0.75, 2.0), (2, 0.75, 2.0)])
+    target = spark.createDataFrame([(1, T0 + timedelta(minutes=45))], "site_id long, time timestamp")
+    found = rollup.block_coverage(rows, target, "device_time", T0 + timedelta(minutes=61))
+    assert [(r.source_rows, r.status) for r in found.orderBy("block_start").collect()] == [
+        (1, "todo"), (0, "faulty"), (0, "faulty"), (0, "faulty"), (1, "closed"), (0, "faulty")]
+    grids = steps_above(found, "Generate explode(sequence")
+    assert grids and not any(step.startswith("Exchange") for steps in grids for step in steps)
