@@ -92,8 +92,7 @@ def decimate(meter: DataFrame, n: int = 5) -> DataFrame:
 def interpolate_rows(meter: DataFrame) -> DataFrame:
     """Fill measure gaps linearly by row position; trailing gaps take the last value."""
     d = S.distinct_in_chunks(meter, SITE, "device_time")
-    r = S.global_row_numbers(d, SITE, by_time(), "_rn")
-    f = S.fill_linear(r, SITE, by_time(), "_rn", METER_MEASURES, leading="null", trailing="last")
+    f = S.fill_linear(d, SITE, by_time(), None, METER_MEASURES, leading="null", trailing="last")
     return f.select(*METER_COLUMNS)
 
 

@@ -46,6 +46,17 @@ def test_counter_drops_shuffles_readings_not_single_counters(spark):
     assert above and not any(step.startswith("Exchange") for steps in above for step in steps)
 
 
+def test_interpolate_rows_counts_places_across_days(spark):
+    rows = [(1, 0, None), (2, 1, 1.0), (2, 1, 1.0), (3, 30, None), (4, 31, None), (5, 60, None), (6, 90, 9.0), (7, 120, None)]
+    found = sequences.interpolate_rows(meter(spark, rows))
+    assert [r.gas_used for r in found.orderBy("seq").collect()] == [None, 1.0, 3.0, 5.0, 7.0, 9.0, 9.0]
+
+
+def test_interpolate_rows_joins_its_readings_once(spark):
+    plan = sequences.interpolate_rows(meter(spark, [(1, 0, 9.0)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 @pytest.mark.parametrize("first_minute", [0, 3])
 def test_block_coverage_shuffles_readings_not_the_grid(spark, first_minute):
     rows = meter(spark, [(1, first_minute / 60, 1.0), (2, 0.75, 2.0), (2, 0.75, 2.0)])
